@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from laborpulse.plans import cohorts, curation, decoding, income, research, tables, waves
 from laborpulse.schema import SELECTED_PROVINCE_CODES
-from laborpulse.sources import read_cantons, read_months, read_provinces, read_survey
+from laborpulse.sources import lines
+from laborpulse.sources import read_cantons, read_months, read_provinces, read_survey, read_survey_lines
 
 
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,3 +309,17 @@ def revised_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_survey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.preview_survey_rows(_survey(spark, data_dir))
+
+
+# Delivered raw lines.
+
+def ingest_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.parse_survey_lines(read_survey_lines(spark, data_dir))
+
+
+def infer_survey_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.infer_survey_schema(read_survey_lines(spark, data_dir))
+
+
+def quarantine_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.quarantine_survey_lines(read_survey_lines(spark, data_dir)).drop("line")

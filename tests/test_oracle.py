@@ -10,6 +10,7 @@ import pytest
 
 from laborpulse import jobs
 from laborpulse.plans import cohorts, curation, decoding, income, research, tables, waves
+from laborpulse.sources import lines
 from tests.helpers import assert_same_rows, data_dir, duckdb_frame
 
 CASES = {
@@ -93,3 +94,20 @@ def test_matches_reference_sql(spark, name, scale):
     actual = job(spark, folder).toPandas()
     expected = duckdb_frame(sql, folder)
     assert_same_rows(actual, expected, ordered=name in ORDERED, rel=1e-9)
+
+
+LINE_CASES = {
+    "ingest_survey_lines": (jobs.ingest_survey_lines, lines.INGEST_SURVEY_LINES_SQL),
+    "quarantine_survey_lines": (jobs.quarantine_survey_lines, lines.QUARANTINE_SURVEY_LINES_SQL),
+    "infer_survey_schema": (jobs.infer_survey_schema, lines.INFER_SURVEY_SCHEMA_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LINE_CASES))
+def test_line_jobs_match_reference_sql(spark, name, scale):
+    job, sql = LINE_CASES[name]
+    folder = data_dir(scale)
+    actual = job(spark, folder).toPandas()
+    expected = duckdb_frame(sql, folder)
+    assert_same_rows(actual, expected)
