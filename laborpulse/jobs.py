@@ -7,12 +7,18 @@ caller decides whether to show, collect or write it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborpulse.plans import cohorts, curation, decoding, income, research, tables, waves
+from laborpulse.operators.lookups import attach_names
 from laborpulse.schema import SELECTED_PROVINCE_CODES
+from laborpulse.session import new_work_dir
 from laborpulse.sources import lines
+from laborpulse.sources.curated import CuratedTable
+from laborpulse.streaming.deliveries import start_delivery_stream
 from laborpulse.sources import read_cantons, read_months, read_provinces, read_survey, read_survey_lines
 
 
@@ -323,3 +329,49 @@ def infer_survey_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.quarantine_survey_lines(read_survey_lines(spark, data_dir)).drop("line")
+
+
+# Curated tables kept on shared storage.
+
+def merge_deliveries(spark: SparkSession, table_root: str, deliveries: DataFrame) -> list[tuple]:
+    """Merge delivered rows into the latest-version table at ``table_root``."""
+    return CuratedTable(spark, table_root).merge(deliveries)
+
+
+def merge_decoded_deliveries(spark: SparkSession, table_root: str, deliveries: DataFrame,
+                             provinces: DataFrame, cantons: DataFrame, months: DataFrame) -> list[tuple]:
+    """Merge delivered rows, with names beside their codes, into the curated
+    decoded table at ``table_root``; only waves that received rows are
+    rewritten."""
+    named = attach_names(deliveries, provinces, "provincia", "codigoprov")
+    named = attach_names(named, cantons, "canton", "idcanton")
+    named = attach_names(named, months, "mes", "idmes")
+    return CuratedTable(spark, table_root).merge(named)
+
+
+def _run_delivery_stream(spark: SparkSession, data_dir: str, purpose: str,
+                         with_counts: bool) -> tuple[str, DataFrame]:
+    survey = read_survey(spark, data_dir)
+    work = new_work_dir(spark, purpose)
+    source = survey.inputFiles()[0] if len(survey.inputFiles()) == 1 else os.path.dirname(survey.inputFiles()[0])
+    query = start_delivery_stream(
+        spark, source, survey.schema, f"{work}/table", f"{work}/checkpoint",
+        counts_root=f"{work}/counts" if with_counts else None, name=purpose)
+    query.awaitTermination()
+    return work, survey
+
+
+def stream_survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the delivery stream over the survey and return the curated table."""
+    work, survey = _run_delivery_stream(spark, data_dir, "stream_survey_upsert", False)
+    table = CuratedTable(spark, f"{work}/table").read()
+    return table if table is not None else spark.createDataFrame([], survey.schema)
+
+
+def stream_wave_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the delivery stream and return records per wave and status."""
+    work, _ = _run_delivery_stream(spark, data_dir, "stream_wave_status_counts", True)
+    counts = CuratedTable(spark, f"{work}/counts").read()
+    if counts is None:
+        return spark.createDataFrame([], "anio int, mes int, condicion_actividad string, records bigint")
+    return counts

@@ -17,13 +17,12 @@ latest committed token that wrote it, so
 
 Markers may carry a batch name; ``merge`` skips a batch whose name is
 already committed, which makes a streaming sink exactly-once across
-restarts.
+restarts.  One writer at a time is assumed per table.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 
@@ -33,25 +32,18 @@ from pyspark.sql import functions as F
 from laborpulse.operators.versions import latest_versions
 
 WAVE = ["anio", "mes"]
-_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _is_local(path: str) -> bool:
-    return not ("://" in path and not path.startswith("file:"))
-
-
-def _strip(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
 
 
 class CuratedTable:
     """A wave-partitioned latest-version table at ``root`` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_wave: int = 8):
+    def __init__(self, spark: SparkSession, root: str, files_per_wave: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         # Rewritten waves are spread over this many writers each (by id
         # hash), so no single task writes a whole month of a large survey.
+        # By default the shuffle partitions are shared out over the waves
+        # being written, so the spread grows with the cluster's setting.
         self.files_per_wave = files_per_wave
         self._jvm_fs = None
 
@@ -72,8 +64,7 @@ class CuratedTable:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
     def _read_text(self, path: str) -> str:
-        fs = self._fs()
-        stream = fs.open(self._jpath(path))
+        stream = self._fs().open(self._jpath(path))
         try:
             jvm = self.spark.sparkContext._jvm
             return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
@@ -81,6 +72,7 @@ class CuratedTable:
             stream.close()
 
     def _write_text(self, path: str, text: str) -> None:
+        """Write a file atomically: a unique temporary name, then a rename."""
         fs = self._fs()
         tmp = self._jpath(path + ".tmp-" + uuid.uuid4().hex)
         out = fs.create(tmp, False)
@@ -99,71 +91,92 @@ class CuratedTable:
     def committed_batches(self) -> set[str]:
         return {c["batch"] for c in self.commits() if c.get("batch")}
 
-    def _live_paths(self, commits: list[dict]) -> list[str]:
+    def waves_of_batch(self, batch: str) -> list[tuple]:
+        """The waves a committed batch rewrote."""
+        for c in self.commits():
+            if c.get("batch") == batch:
+                return [tuple(w) for w in c["waves"]]
+        return []
+
+    @staticmethod
+    def _live(commits: list[dict]) -> dict[tuple, str]:
+        """Wave -> token of the latest commit that wrote it."""
         live: dict[tuple, str] = {}
         for c in commits:
             for y, m in c["waves"]:
                 live[(y, m)] = c["token"]
-        paths = []
-        for (y, m), token in sorted(live.items(), key=lambda kv: (str(kv[0][0]), str(kv[0][1]))):
-            ys = _NULL_PART if y is None else str(y)
-            ms = _NULL_PART if m is None else str(m)
-            path = f"{self.root}/data/token={token}/anio={ys}/mes={ms}"
-            if self._fs().exists(self._jpath(path)):
-                paths.append(path)
-        return paths
-
-    def read(self, schema=None) -> DataFrame | None:
-        """The current table, or None before the first merge."""
+        return live
+
+    def read(self) -> DataFrame | None:
+        """The current table, or None before the first merge.
+
+        Only the folders of live tokens are listed, and a filter on the
+        partition columns prunes waves a later commit replaced, so no data
+        file outside the current content is opened.
+        """
         commits = self.commits()
-        paths = self._live_paths(commits)
-        if not paths:
+        live = self._live(commits)
+        if not live:
             return None
-        reader = self.spark.read.option("basePath", f"{self.root}/data")
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(*paths)
+        tokens = sorted(set(live.values()))
+        df = (self.spark.read.option("basePath", f"{self.root}/data")
+              .parquet(*[f"{self.root}/data/token={t}" for t in tokens]))
+        wave_key = F.concat_ws("/", F.col("token").cast("string"),
+                               *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in WAVE])
+        keys = [f"{t}/{'~' if y is None else y}/{'~' if m is None else m}" for (y, m), t in live.items()]
         columns = commits[-1]["columns"]
-        return df.select(*[F.col(c).cast("int").alias(c) if c in WAVE else F.col(c) for c in columns])
+        return (df.where(wave_key.isin(keys))
+                .select(*[F.col(c).cast("int").alias(c) if c in WAVE else F.col(c) for c in columns]))
+
+    def replace_waves(self, content: DataFrame, waves: list[tuple], batch: str | None = None,
+                      spread: str | None = "id") -> None:
+        """Make ``content`` the whole content of ``waves``, in one commit.
+
+        ``content`` must only hold rows of those waves.  ``spread`` names a
+        column whose hash spreads a wave over several writers.
+        """
+        token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        keys = [F.col(c) for c in WAVE]
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        per_wave = 1
+        if spread is not None:
+            per_wave = self.files_per_wave or max(1, writers // max(1, len(waves)))
+            keys.append(F.pmod(F.xxhash64(spread), F.lit(per_wave)))
+        (content.withColumn("token", F.lit(token))
+         .repartition(max(1, min(len(waves) * per_wave, writers)), *keys)
+         .write.partitionBy("token", *WAVE).mode("append").parquet(f"{self.root}/data"))
+        marker = {"token": token, "waves": [list(w) for w in waves], "batch": batch,
+                  "columns": content.columns}
+        seq = len([n for n in self._list(f"{self.root}/_commits") if n.endswith(".json")])
+        self._write_text(f"{self.root}/_commits/{seq:012d}-{token}.json", json.dumps(marker))
 
     def merge(self, updates: DataFrame, batch: str | None = None) -> list[tuple]:
-        """Merge delivered rows; return the waves rewritten.
+        """Merge delivered rows by record id; return the waves rewritten.
 
         ``updates`` has the table's columns.  When ``batch`` names a batch
-        already committed, nothing happens.
+        already committed, nothing happens and no wave is returned.
         """
         if batch is not None and batch in self.committed_batches():
             return []
         columns = updates.columns
-        incoming = latest_versions(updates)
         current = self.read()
+        # Waves of every delivered row (a wave holding only an older version
+        # of an id is rewritten with unchanged content), and waves holding a
+        # stored version of a delivered id, which must drop it if it moved.
+        touched = updates.select(*WAVE)
         if current is not None:
             current = current.select(*columns)
-            ids = incoming.select("id").distinct()
-            # Waves that receive rows, and waves holding an older version of
-            # an updated id (which must drop it when the id moves).
-            moved = current.join(ids, "id", "left_semi").select(*WAVE)
-            touched = incoming.select(*WAVE).union(moved).distinct()
-        else:
-            touched = incoming.select(*WAVE).distinct()
+            moved = current.join(updates.select("id"), "id", "left_semi").select(*WAVE)
+            touched = touched.union(moved)
         # The touched waves are bounded by the survey calendar (years x months).
-        waves = [tuple(r) for r in touched.collect()]
+        waves = [tuple(r) for r in touched.distinct().collect()]
         if not waves:
             return []
-        wave_df = self.spark.createDataFrame(waves, "anio int, mes int")
         if current is not None:
-            keep = current.join(F.broadcast(wave_df), [current[c].eqNullSafe(wave_df[c]) for c in WAVE],
-                                "left_semi")
-            merged = latest_versions(keep.unionByName(incoming))
+            wave_df = F.broadcast(self.spark.createDataFrame(waves, "anio int, mes int"))
+            keep = current.join(wave_df, [current[c].eqNullSafe(wave_df[c]) for c in WAVE], "left_semi")
+            merged = latest_versions(keep.unionByName(updates))
         else:
-            merged = incoming
-        token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        spread = F.pmod(F.xxhash64("id"), F.lit(self.files_per_wave))
-        (merged.withColumn("token", F.lit(token))
-         .repartition(*[F.col(c) for c in WAVE], spread)
-         .write.partitionBy("token", *WAVE).mode("append").parquet(f"{self.root}/data"))
-        marker = {"token": token, "waves": [list(w) for w in waves], "batch": batch,
-                  "columns": columns}
-        seq = len(self._list(f"{self.root}/_commits"))
-        self._write_text(f"{self.root}/_commits/{seq:012d}-{token}.json", json.dumps(marker))
+            merged = latest_versions(updates)
+        self.replace_waves(merged, waves, batch)
         return waves
