@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborpulse.plans import cohorts, curation, decoding, income, research, tables, waves
+from laborpulse.plans import cohorts, curation, decoding, income, reports, research, tables, waves
+from laborpulse.operators.learning import classify_status, impute_income
 from laborpulse.operators.lookups import attach_names
+from laborpulse.operators.versions import latest_versions
 from laborpulse.schema import SELECTED_PROVINCE_CODES
 from laborpulse.session import new_work_dir
 from laborpulse.sources import lines
@@ -375,3 +377,34 @@ def stream_wave_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     if counts is None:
         return spark.createDataFrame([], "anio int, mes int, condicion_actividad string, records bigint")
     return counts
+
+
+# Models.
+
+def classify_employment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the status of held-out records (id divisible by 5) from the rest."""
+    latest = latest_versions(read_survey(spark, data_dir))
+    return classify_status(latest, F.col("id") % 5 == 0)
+
+
+def impute_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employed records (latest versions) with missing income filled in."""
+    return impute_income(latest_versions(read_survey(spark, data_dir)))
+
+
+# Notebook reports.
+
+def survey_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employment-cohort report as (section, row_key, column, value)."""
+    return reports.as_long(reports.cohort_tables(read_survey(spark, data_dir)))
+
+
+def survey_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demographic tables report as (section, row_key, column, value)."""
+    return reports.as_long(reports.demographic_tables(read_survey(spark, data_dir)))
+
+
+def survey_research_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The research-question report as (section, row_key, column, value)."""
+    return reports.as_long(reports.research_tables(spark, read_survey(spark, data_dir),
+                                                   read_provinces(spark, data_dir)))

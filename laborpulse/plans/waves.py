@@ -123,3 +123,15 @@ SELECT CASE WHEN grouping(provincia) = 1 THEN 'total'
        provincia, canton, count(*) AS rows
 FROM survey_records GROUP BY ROLLUP (provincia, canton)
 """
+
+
+def wave_status_counts(survey: DataFrame) -> DataFrame:
+    """Records (latest versions) per wave and status."""
+    return (latest_versions(survey).groupBy("anio", "mes", STATUS)
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
+WAVE_STATUS_COUNTS_SQL = f"""
+SELECT anio, mes, condicion_actividad, count(*) AS records
+FROM ({LATEST_SQL}) GROUP BY 1, 2, 3
+"""
