@@ -77,3 +77,14 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool
                     assert math.isclose(float(va), float(ve), rel_tol=rel, abs_tol=1e-9), (ra, re_)
             else:
                 assert va == ve, (ra, re_)
+
+
+def plan_text(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
