@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +47,10 @@ def _numeric_features(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
 
 
 def _indexers(columns: Sequence[str]) -> list[StringIndexer]:
-    return [StringIndexer(inputCol=f"_{c}_text", outputCol=f"_{c}_idx", handleInvalid="keep",
-                          stringOrderType="alphabetAsc")
-            for c in columns]
+    """One indexer for all categorical columns: a single pass to fit."""
+    return [StringIndexer(inputCols=[f"_{c}_text" for c in columns],
+                          outputCols=[f"_{c}_idx" for c in columns],
+                          handleInvalid="keep", stringOrderType="alphabetAsc")]
 
 
 def _as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,6 +69,9 @@ def classify_status(records: DataFrame, holdout: Column, seed: int = 17,
     """
     data, numeric = _numeric_features(_as_text(records, STATUS_CATEGORIES), STATUS_NUMBERS)
     data = data.withColumn("_holdout", F.coalesce(holdout, F.lit(False)))
+    # Fitting makes several passes; keep the prepared rows (spilling to disk
+    # as needed) instead of recomputing them from the deliveries each time.
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(~F.col("_holdout"))
     test = data.where(F.col("_holdout"))
     # The label index is learnt from the training rows only, so a status
@@ -78,6 +83,8 @@ def classify_status(records: DataFrame, holdout: Column, seed: int = 17,
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                     numTrees=num_trees, maxDepth=max_depth, maxBins=32, seed=seed)
     model = Pipeline(stages=[*_indexers(STATUS_CATEGORIES), assembler, forest]).fit(label.transform(train))
+    # The model is fitted; predictions re-read the rows they need.
+    data.unpersist()
     scored = model.transform(test)
     decode = IndexToString(inputCol="_pred", outputCol="predicted_status", labels=list(label.labelsArray[0]))
     return decode.transform(scored).select("id", "predicted_status")
@@ -107,6 +114,7 @@ def impute_income(records: DataFrame, train_filter: Column | None = None) -> Dat
             .withColumn("_age_missing", F.col("edad").isNull().cast("double"))
             .withColumn("_missing", income_is_missing(F.col(INCOME)))
             .withColumn("_target", F.log1p(F.col(INCOME).cast("double"))))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(~F.col("_missing") & (F.col(INCOME) >= 0))
     if train_filter is not None:
         train = train.where(train_filter)
@@ -118,6 +126,7 @@ def impute_income(records: DataFrame, train_filter: Column | None = None) -> Dat
     regression = LinearRegression(featuresCol="_features", labelCol="_target", predictionCol="_log_pred",
                                   regParam=0.01, elasticNetParam=0.0, solver="normal")
     model = Pipeline(stages=[*_indexers(INCOME_CATEGORIES), encoder, assembler, regression]).fit(train)
+    data.unpersist()
     scored = model.transform(data)
     predicted = F.greatest(F.expm1(F.col("_log_pred")), F.lit(0.0))
     return scored.select(

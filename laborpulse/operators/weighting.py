@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,8 +116,11 @@ def rake_weights(records: DataFrame, weight: str, dimensions: Sequence[str], mar
     schema = ", ".join(fields + ["factor double", "iterations int"])
     fitted = (cells.groupBy(*group).cogroup(margins.groupBy(*group))
               .applyInPandas(_fit(dims, max_iter, tol), schema))
-    # One row per cell: bounded by groups x categories, checked before broadcast.
-    factors = sized_broadcast(fitted.select(*group, *[F.col(d).alias(f"_rk_{d}") for d in dims], "factor"))
+    # One row per cell: bounded by groups x categories, checked before the
+    # broadcast.  Kept so the size check and the join share one fit.
+    factors = fitted.select(*group, *[F.col(d).alias(f"_rk_{d}") for d in dims], "factor").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    factors = sized_broadcast(factors)
     joined = keyed.join(factors, [keyed[c].eqNullSafe(factors[c]) for c in group + cat_cols], "left")
     return joined.select(
         *[keyed[c] for c in records.columns],
