@@ -150,22 +150,29 @@ class CuratedTable:
         seq = len([n for n in self._list(f"{self.root}/_commits") if n.endswith(".json")])
         self._write_text(f"{self.root}/_commits/{seq:012d}-{token}.json", json.dumps(marker))
 
-    def merge(self, updates: DataFrame, batch: str | None = None) -> list[tuple]:
+    def merge(self, updates: DataFrame, batch: str | None = None,
+              ids_keep_wave: bool = False) -> list[tuple]:
         """Merge delivered rows by record id; return the waves rewritten.
 
         ``updates`` has the table's columns.  When ``batch`` names a batch
         already committed, nothing happens and no wave is returned.
+
+        Finding ids whose new version moved to another wave reads the id and
+        wave columns of the whole table.  When deliveries guarantee that a
+        revision keeps its wave, ``ids_keep_wave=True`` skips that read and
+        only the delivered waves are read and rewritten.
         """
         if batch is not None and batch in self.committed_batches():
             return []
         columns = updates.columns
         current = self.read()
+        if current is not None:
+            current = current.select(*columns)
         # Waves of every delivered row (a wave holding only an older version
         # of an id is rewritten with unchanged content), and waves holding a
         # stored version of a delivered id, which must drop it if it moved.
         touched = updates.select(*WAVE)
-        if current is not None:
-            current = current.select(*columns)
+        if current is not None and not ids_keep_wave:
             moved = current.join(updates.select("id"), "id", "left_semi").select(*WAVE)
             touched = touched.union(moved)
         # The touched waves are bounded by the survey calendar (years x months).

@@ -106,3 +106,13 @@ def test_stream_restart_neither_loses_nor_repeats(spark, survey, work):
     expected = latest_versions(survey)
     _same(CuratedTable(spark, table_root).read(), expected)
     _same(CuratedTable(spark, counts_root).read(), wave_status_counts(expected))
+
+
+def test_merge_with_waves_kept_equals_exact_merge(spark, survey, work):
+    exact = CuratedTable(spark, os.path.join(work, "exact"))
+    kept = CuratedTable(spark, os.path.join(work, "kept"))
+    parts = survey.randomSplit([1.0, 1.0], seed=11)
+    for part in parts:
+        exact.merge(part)
+        kept.merge(part, ids_keep_wave=True)
+    _same(kept.read(), exact.read())
