@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborpulse.plans import cohorts, curation, decoding, income, reports, research, tables, waves
+from laborpulse.plans import building_blocks, cohorts, curation, decoding, income, reports, research, tables, waves
 from laborpulse.operators.learning import classify_status, impute_income
 from laborpulse.operators.lookups import attach_names
 from laborpulse.operators.versions import latest_versions
@@ -408,3 +408,122 @@ def survey_research_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research-question report as (section, row_key, column, value)."""
     return reports.as_long(reports.research_tables(spark, read_survey(spark, data_dir),
                                                    read_provinces(spark, data_dir)))
+
+
+# General operators with the literals of their first use.
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.project_columns(_survey(spark, data_dir))
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.drop_columns(_survey(spark, data_dir))
+
+
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_equals(_survey(spark, data_dir))
+
+
+def filter_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_threshold(_survey(spark, data_dir))
+
+
+def filter_and(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_and(_survey(spark, data_dir))
+
+
+def filter_any_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_any_of(_named(spark, data_dir), read_provinces(spark, data_dir))
+
+
+def filter_is_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_is_null(_survey(spark, data_dir))
+
+
+def filter_equals_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_equals_null(_survey(spark, data_dir))
+
+
+def filter_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_like(spark, _named(spark, data_dir), read_provinces(spark, data_dir))
+
+
+def filter_sql_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.filter_sql_text(_named(spark, data_dir))
+
+
+def join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.join_lookup(_survey(spark, data_dir), read_provinces(spark, data_dir))
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.count_rows(_survey(spark, data_dir))
+
+
+def share_within_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.share_within_cohort(_survey(spark, data_dir))
+
+
+def share_across_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.share_across_cohorts(_survey(spark, data_dir))
+
+
+def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.crosstab(_survey(spark, data_dir))
+
+
+def pivot_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.pivot_count(_survey(spark, data_dir))
+
+
+def pivot_count_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.pivot_count_numeric(_survey(spark, data_dir))
+
+
+def pivot_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.pivot_min(_survey(spark, data_dir))
+
+
+def pivot_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.pivot_max(_survey(spark, data_dir))
+
+
+def pivot_rounded_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.pivot_rounded_avg(_survey(spark, data_dir))
+
+
+def pivot_multikey_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.pivot_multikey_count(_survey(spark, data_dir))
+
+
+def pivot_multikey_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.pivot_multikey_avg(_survey(spark, data_dir))
+
+
+def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.sort_ascending(_survey(spark, data_dir))
+
+
+def frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.frequency_ranking(_survey(spark, data_dir))
+
+
+def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.round_half_up_income(_survey(spark, data_dir))
+
+
+def sql_temp_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.sql_temp_view(spark, _named(spark, data_dir))
+
+
+def sql_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.sql_group_count(spark, _named(spark, data_dir))
+
+
+def sql_then_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.sql_then_filter(spark, _named(spark, data_dir), read_provinces(spark, data_dir))
+
+
+def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province lookup as read for a join: code and name, names untrimmed."""
+    return read_provinces(spark, data_dir).select("codigoprov", "nombreprov")

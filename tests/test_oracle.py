@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from laborpulse import jobs
-from laborpulse.plans import cohorts, curation, decoding, income, research, tables, waves
+from laborpulse.plans import building_blocks, cohorts, curation, decoding, income, research, tables, waves
 from laborpulse.sources import lines
 from tests.helpers import assert_same_rows, data_dir, duckdb_frame
 
@@ -111,3 +111,23 @@ def test_line_jobs_match_reference_sql(spark, name, scale):
     actual = job(spark, folder).toPandas()
     expected = duckdb_frame(sql, folder)
     assert_same_rows(actual, expected)
+
+
+BLOCK_CASES = {
+    name: (getattr(jobs, name), getattr(building_blocks, f"{name.upper()}_SQL"))
+    for name in ["project_columns", "drop_columns", "filter_equals", "filter_threshold", "filter_and",
+                 "filter_is_null", "filter_equals_null", "join_lookup", "count_rows", "share_within_cohort",
+                 "share_across_cohorts", "sort_ascending", "frequency_ranking", "sql_temp_view",
+                 "sql_group_count", "sql_then_filter", "filter_like", "filter_any_of", "filter_sql_text"]
+}
+BLOCK_CASES["round_half_up"] = (jobs.round_half_up, building_blocks.ROUND_HALF_UP_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(BLOCK_CASES))
+def test_building_blocks_match_reference_sql(spark, name, scale):
+    job, sql = BLOCK_CASES[name]
+    folder = data_dir(scale)
+    actual = job(spark, folder).toPandas()
+    expected = duckdb_frame(sql, folder)
+    assert_same_rows(actual, expected, ordered=name in {"sort_ascending", "frequency_ranking"})
