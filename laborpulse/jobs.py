@@ -527,3 +527,11 @@ def sql_then_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province lookup as read for a join: code and name, names untrimmed."""
     return read_provinces(spark, data_dir).select("codigoprov", "nombreprov")
+
+
+def employment_rate_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waves.employment_rate_by_wave(_survey(spark, data_dir))
+
+
+def canton_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waves.canton_ranking(_survey(spark, data_dir), read_cantons(spark, data_dir))

@@ -64,7 +64,7 @@ FROM survey_records WHERE ingreso_laboral > {OUTLIER_INCOME}
 
 def weighted_mean_income_by_province(survey: DataFrame, provinces: DataFrame) -> DataFrame:
     """Weighted mean income per province name on the latest record versions."""
-    latest = latest_versions(survey).where(
+    latest = latest_versions(survey.select("id", "received_at", "provincia", INCOME, "factor_expansion")).where(
         F.col(INCOME).isNotNull() & F.col("factor_expansion").isNotNull())
     named = decode(latest, provinces, "provincia", "codigoprov")
     w = F.col("factor_expansion")

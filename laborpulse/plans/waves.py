@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborpulse.functions.columns import percent
-from laborpulse.operators.lookups import sized_broadcast
+from laborpulse.operators.lookups import attach_names, sized_broadcast
 from laborpulse.operators.versions import latest_versions
 from laborpulse.plans.decoding import LATEST_SQL
+from laborpulse.plans.sqltext import in_list, quote
+from laborpulse.schema import ADEQUATE, EMPLOYED_STATUSES, UNEMPLOYED_STATUSES
 
 STATUS = "condicion_actividad"
 
@@ -42,8 +44,9 @@ def status_shares_by_wave(survey: DataFrame) -> DataFrame:
     The window runs over the aggregated table (one row per wave and
     status), never over raw rows.
     """
-    counts = (latest_versions(survey)
-              .groupBy("anio", "mes", STATUS).agg(F.count(F.lit(1)).alias("records")))
+    # Only the columns used travel through the shuffle of the latest-version step.
+    latest = latest_versions(survey.select("id", "received_at", "anio", "mes", STATUS))
+    counts = latest.groupBy("anio", "mes", STATUS).agg(F.count(F.lit(1)).alias("records"))
     wave_total = F.sum("records").over(Window.partitionBy("anio", "mes"))
     return counts.withColumn("pct", percent(F.col("records"), wave_total))
 
@@ -60,8 +63,8 @@ def weighted_status_totals(survey: DataFrame) -> DataFrame:
 
     Uses the latest version of each record; NULL weights are ignored.
     """
-    return (latest_versions(survey)
-            .groupBy("anio", STATUS)
+    latest = latest_versions(survey.select("id", "received_at", "anio", STATUS, "factor_expansion"))
+    return (latest.groupBy("anio", STATUS)
             .agg(F.sum("factor_expansion").alias("population"),
                  F.count(F.lit(1)).alias("records")))
 
@@ -127,11 +130,70 @@ FROM survey_records GROUP BY ROLLUP (provincia, canton)
 
 def wave_status_counts(survey: DataFrame) -> DataFrame:
     """Records (latest versions) per wave and status."""
-    return (latest_versions(survey).groupBy("anio", "mes", STATUS)
-            .agg(F.count(F.lit(1)).alias("records")))
+    latest = latest_versions(survey.select("id", "received_at", "anio", "mes", STATUS))
+    return latest.groupBy("anio", "mes", STATUS).agg(F.count(F.lit(1)).alias("records"))
 
 
 WAVE_STATUS_COUNTS_SQL = f"""
 SELECT anio, mes, condicion_actividad, count(*) AS records
 FROM ({LATEST_SQL}) GROUP BY 1, 2, 3
 """
+
+
+def employment_rate_by_wave(survey: DataFrame) -> DataFrame:
+    """The survey's headline rates per wave, weighted by the sampling weight.
+
+    Every record (latest version) belongs to the labour force.  Employed
+    means one of the six employed statuses, unemployed one of the two
+    unemployed ones; status text is compared exactly, so a spelling variant
+    counts in the labour force only.  Records without a weight are left
+    out of the weighted figures; ``records`` counts every record.
+    """
+    latest = latest_versions(survey.select("id", "received_at", "anio", "mes", STATUS, "factor_expansion"))
+    w = F.col("factor_expansion")
+    status = F.col(STATUS)
+    out = latest.groupBy("anio", "mes").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(w).alias("labour_force"),
+        F.sum(F.when(status.isin(EMPLOYED_STATUSES), w)).alias("_employed"),
+        F.sum(F.when(status == ADEQUATE, w)).alias("_adequate"),
+        F.sum(F.when(status.isin(UNEMPLOYED_STATUSES), w)).alias("_unemployed"))
+    return out.select(
+        "anio", "mes", "records", "labour_force",
+        percent(F.coalesce(F.col("_employed"), F.lit(0.0)), F.col("labour_force")).alias("employed_pct"),
+        percent(F.coalesce(F.col("_adequate"), F.lit(0.0)), F.col("labour_force")).alias("adequate_pct"),
+        percent(F.coalesce(F.col("_unemployed"), F.lit(0.0)), F.col("labour_force")).alias("unemployed_pct"))
+
+
+EMPLOYMENT_RATE_BY_WAVE_SQL = f"""
+SELECT anio, mes, count(*) AS records, sum(factor_expansion) AS labour_force,
+  100.0::DOUBLE * coalesce(sum(factor_expansion) FILTER (WHERE condicion_actividad IN {in_list(EMPLOYED_STATUSES)}), 0)
+    / NULLIF(sum(factor_expansion), 0) AS employed_pct,
+  100.0::DOUBLE * coalesce(sum(factor_expansion) FILTER (WHERE condicion_actividad = {quote(ADEQUATE)}), 0)
+    / NULLIF(sum(factor_expansion), 0) AS adequate_pct,
+  100.0::DOUBLE * coalesce(sum(factor_expansion) FILTER (WHERE condicion_actividad IN {in_list(UNEMPLOYED_STATUSES)}), 0)
+    / NULLIF(sum(factor_expansion), 0) AS unemployed_pct
+FROM ({LATEST_SQL}) GROUP BY 1, 2
+"""
+
+
+def canton_ranking(survey: DataFrame, cantons: DataFrame) -> DataFrame:
+    """Cantons ranked by rows within each province, with their names.
+
+    Keyed by canton code, because several cantons share a name; a code with
+    no lookup row keeps a NULL name.  The window runs over the aggregated
+    (province, canton) counts, never over raw rows.
+    """
+    counts = survey.groupBy("provincia", "canton").agg(F.count(F.lit(1)).alias("rows"))
+    named = attach_names(counts, cantons, "canton", "idcanton")
+    w = Window.partitionBy("provincia").orderBy(F.col("rows").desc(), F.col("canton").asc_nulls_first())
+    return named.select("provincia", "canton", "nombrecanton", "rows",
+                        F.row_number().over(w).cast("int").alias("rank"))
+
+
+CANTON_RANKING_SQL = """
+SELECT s.provincia, s.canton, c.nombrecanton, s.rows,
+       CAST(row_number() OVER (PARTITION BY s.provincia ORDER BY s.rows DESC, s.canton NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT provincia, canton, count(*) AS rows FROM survey_records GROUP BY 1, 2) s
+LEFT JOIN cantons c ON s.canton = c.idcanton
+"""

@@ -70,6 +70,9 @@ EMPLOYED_STATUSES: list[str] = [
     UNPAID,
 ]
 
+# The two unemployed statuses.
+UNEMPLOYED_STATUSES: list[str] = [OPEN_UNEMPLOYED, HIDDEN_UNEMPLOYED]
+
 # Occupation, education and industry labels used by the research questions.
 ARMED_FORCES = "10 - Fuerzas Armadas"
 SECONDARY = "06 - Secundaria"

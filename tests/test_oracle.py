@@ -72,6 +72,8 @@ CASES = {
     "weighted_status_totals": (jobs.weighted_status_totals, waves.WEIGHTED_STATUS_TOTALS_SQL),
     "late_deliveries_by_wave": (jobs.late_deliveries_by_wave, waves.LATE_DELIVERIES_BY_WAVE_SQL),
     "province_canton_rollup": (jobs.province_canton_rollup, waves.PROVINCE_CANTON_ROLLUP_SQL),
+    "employment_rate_by_wave": (jobs.employment_rate_by_wave, waves.EMPLOYMENT_RATE_BY_WAVE_SQL),
+    "canton_ranking": (jobs.canton_ranking, waves.CANTON_RANKING_SQL),
     "income_outlier_records": (jobs.income_outlier_records, income.INCOME_OUTLIER_RECORDS_SQL),
     "weighted_mean_income_by_province": (jobs.weighted_mean_income_by_province,
                                          income.WEIGHTED_MEAN_INCOME_BY_PROVINCE_SQL),
