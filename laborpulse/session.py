@@ -44,17 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     the setting is missing and Spark runs in local mode, a fresh folder is
     made and registered; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # Local mode only: one machine, so a local folder is shared by all.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="laborpulse-"))
         root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "set spark.checkpoint.dir to a folder every executor can reach")
-            root = tempfile.mkdtemp(prefix="laborpulse-")
-            sc.setCheckpointDir(root)
-            spark.conf.set("spark.checkpoint.dir", root)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
@@ -63,11 +60,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "laborpulse", f"{purpose}-{uuid.uuid4().hex}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint`` can be used and return its root."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
