@@ -52,8 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # Local mode only: one machine, so a local folder is shared by all.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="laborpulse-"))
         root = sc.getCheckpointDir()
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+    # Keep the scheme (file:, hdfs:, s3a: ...) so every reader resolves the
+    # same shared folder.
     return root.rstrip("/")
 
 
