@@ -392,7 +392,7 @@ def impute_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_income(latest_versions(read_survey(spark, data_dir)))
 
 
-# Notebook reports.
+# End-to-end reports.
 
 def survey_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employment-cohort report as (section, row_key, column, value)."""

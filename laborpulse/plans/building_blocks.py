@@ -1,5 +1,5 @@
-"""The general operators shown on the survey, each with the columns and
-literals of the cell that first used it.
+"""The general operators shown on the survey, each with the survey's own
+columns and literals.
 
 These are the building blocks the named analyses are made of -- projection,
 filters, a lookup join, counts, shares, Spark's data-driven pivots and

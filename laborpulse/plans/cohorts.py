@@ -151,12 +151,12 @@ FROM survey_records WHERE condicion_actividad = {quote(ADEQUATE)}
 
 
 def hidden_missing_share(survey: DataFrame) -> DataFrame:
-    """Missing-income share of the hidden unemployed, as written and as meant.
+    """Missing-income share of the hidden unemployed, two ways.
 
-    ``pct_as_written`` compares income with NULL using ``=`` (never true)
-    and divides by the size of the adequate cohort, which is what the
-    original cell does; ``pct_missing`` uses ``IS NULL`` and divides by the
-    hidden cohort itself.
+    ``pct_as_written`` compares income with NULL using ``=``, which is never
+    true, and divides by the size of the adequate cohort, so it is always 0
+    (or NULL without adequate rows); ``pct_missing`` uses ``IS NULL`` and
+    divides by the hidden cohort itself.
     """
     hidden = F.col(STATUS) == HIDDEN_UNEMPLOYED
     adequate = F.col(STATUS) == ADEQUATE

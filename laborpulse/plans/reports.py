@@ -1,4 +1,5 @@
-"""The three notebook reports, end to end, as one long table each.
+"""Three end-to-end reports -- employment cohorts, demographic tables and
+research questions -- as one long table each.
 
 A report is a set of named tables.  ``as_long`` stacks them into one
 DataFrame with columns ``section``, ``row_key``, ``column`` and ``value``
@@ -33,7 +34,7 @@ def cohort_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
 
 
 def demographic_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every crosstab, pivot and ranking of the demographic notebooks."""
+    """Every demographic crosstab, pivot table and ranking."""
     status = ["condicion_actividad"]
     return {
         "status_gender_crosstab": (tables.status_gender_crosstab(survey), ["condicion_actividad_genero"]),
