@@ -180,6 +180,8 @@ def test_line_parsing(spark):
 def test_tsv_readers(spark):
     folder = tempfile.mkdtemp(prefix="laborpulse-tsv-", dir="/tmp")
     path = os.path.join(folder, "dirty.tsv")
+    # A made-up dirty delivery: CRLF ends, a decimal and an overflow in an
+    # int column, an empty field and a short row.
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write("k\tlong_name\tv\r\n01\tñu \t12.5\r\n99999999999\tb\t\r\n3\t\t7\r\n4\tshort\r\n")
     inferred = read_tsv(spark, path)
