@@ -84,12 +84,21 @@ class CuratedTable:
             raise RuntimeError(f"could not commit {path}")
 
     def commits(self) -> list[dict]:
-        """Committed merges, oldest first."""
+        """Committed merges since the latest snapshot (inclusive), oldest first.
+
+        A snapshot marker (written by ``compact``) states the whole live
+        table, so older markers need not be read.
+        """
         names = [n for n in self._list(f"{self.root}/_commits") if n.endswith(".json")]
+        snapshots = [i for i, n in enumerate(names) if n.endswith(".snapshot.json")]
+        if snapshots:
+            names = names[snapshots[-1]:]
         return [json.loads(self._read_text(f"{self.root}/_commits/{n}")) for n in names]
 
     def committed_batches(self) -> set[str]:
-        return {c["batch"] for c in self.commits() if c.get("batch")}
+        commits = self.commits()
+        done = set(commits[0].get("batches", [])) if commits and commits[0].get("snapshot") else set()
+        return done | {c["batch"] for c in commits if c.get("batch")}
 
     def waves_of_batch(self, batch: str) -> list[tuple]:
         """The waves a committed batch rewrote."""
@@ -129,7 +138,7 @@ class CuratedTable:
                 .select(*[F.col(c).cast("int").alias(c) if c in WAVE else F.col(c) for c in columns]))
 
     def replace_waves(self, content: DataFrame, waves: list[tuple], batch: str | None = None,
-                      spread: str | None = "id") -> None:
+                      spread: str | None = "id", snapshot: dict | None = None) -> None:
         """Make ``content`` the whole content of ``waves``, in one commit.
 
         ``content`` must only hold rows of those waves.  ``spread`` names a
@@ -147,8 +156,12 @@ class CuratedTable:
          .write.partitionBy("token", *WAVE).mode("append").parquet(f"{self.root}/data"))
         marker = {"token": token, "waves": [list(w) for w in waves], "batch": batch,
                   "columns": content.columns}
+        suffix = ".json"
+        if snapshot is not None:
+            marker.update(snapshot)
+            suffix = ".snapshot.json"
         seq = len([n for n in self._list(f"{self.root}/_commits") if n.endswith(".json")])
-        self._write_text(f"{self.root}/_commits/{seq:012d}-{token}.json", json.dumps(marker))
+        self._write_text(f"{self.root}/_commits/{seq:012d}-{token}{suffix}", json.dumps(marker))
 
     def merge(self, updates: DataFrame, batch: str | None = None,
               ids_keep_wave: bool = False) -> list[tuple]:
@@ -187,3 +200,18 @@ class CuratedTable:
             merged = latest_versions(updates)
         self.replace_waves(merged, waves, batch)
         return waves
+
+    def compact(self) -> None:
+        """Rewrite the live table into one fresh folder and commit a snapshot.
+
+        Afterwards readers list one folder and read only the markers from the
+        snapshot on.  Folders of earlier commits are left in place (the
+        library never deletes table files); once no reader uses them they can
+        be removed by whoever manages the storage.
+        """
+        commits = self.commits()
+        live = self._live(commits)
+        if not live:
+            return
+        batches = sorted(self.committed_batches())
+        self.replace_waves(self.read(), list(live), snapshot={"snapshot": True, "batches": batches})

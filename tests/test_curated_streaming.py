@@ -116,3 +116,16 @@ def test_merge_with_waves_kept_equals_exact_merge(spark, survey, work):
         exact.merge(part)
         kept.merge(part, ids_keep_wave=True)
     _same(kept.read(), exact.read())
+
+
+def test_compact_keeps_content_and_batches(spark, survey, work):
+    table = CuratedTable(spark, os.path.join(work, "t"))
+    parts = survey.randomSplit([1.0, 1.0], seed=5)
+    table.merge(parts[0], batch="s:0")
+    table.compact()
+    assert len(table.commits()) == 1
+    _same(table.read(), latest_versions(parts[0]))
+    assert table.merge(parts[0], batch="s:0") == []
+    table.merge(parts[1], batch="s:1")
+    _same(table.read(), latest_versions(survey))
+    assert table.committed_batches() == {"s:0", "s:1"}
