@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from laborpulse.operators.versions import latest_versions
 
 WAVE = ["anio", "mes"]
+# Aim for data files of about this size when rewriting a wave.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 class CuratedTable:
@@ -40,10 +42,8 @@ class CuratedTable:
     def __init__(self, spark: SparkSession, root: str, files_per_wave: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Rewritten waves are spread over this many writers each (by id
-        # hash), so no single task writes a whole month of a large survey.
-        # By default the shuffle partitions are shared out over the waves
-        # being written, so the spread grows with the cluster's setting.
+        # Writers per rewritten wave; by default sized from the wave's data
+        # so that no single task writes a whole month of a large survey.
         self.files_per_wave = files_per_wave
         self._jvm_fs = None
 
@@ -137,23 +137,54 @@ class CuratedTable:
         return (df.where(wave_key.isin(keys))
                 .select(*[F.col(c).cast("int").alias(c) if c in WAVE else F.col(c) for c in columns]))
 
+    def _wave_path(self, token: str, wave: tuple) -> str:
+        y, m = wave
+        ys = "__HIVE_DEFAULT_PARTITION__" if y is None else str(y)
+        ms = "__HIVE_DEFAULT_PARTITION__" if m is None else str(m)
+        return f"{self.root}/data/token={token}/anio={ys}/mes={ms}"
+
+    def wave_bytes(self) -> dict[tuple, int]:
+        """Stored bytes of each live wave, from file-system metadata only."""
+        sizes = {}
+        for wave, token in self._live(self.commits()).items():
+            path = self._jpath(self._wave_path(token, wave))
+            if self._fs().exists(path):
+                sizes[wave] = int(self._fs().getContentSummary(path).getLength())
+        return sizes
+
     def replace_waves(self, content: DataFrame, waves: list[tuple], batch: str | None = None,
-                      spread: str | None = "id", snapshot: dict | None = None) -> None:
+                      spread: str | None = "id", snapshot: dict | None = None,
+                      wave_bytes: dict[tuple, int] | None = None) -> None:
         """Make ``content`` the whole content of ``waves``, in one commit.
 
-        ``content`` must only hold rows of those waves.  ``spread`` names a
-        column whose hash spreads a wave over several writers.
+        ``content`` must only hold rows of those waves.  Each wave is spread
+        over writers by the hash of ``spread``, as many as its expected size
+        (``wave_bytes``) needs for files of about ``TARGET_FILE_BYTES``, so a
+        wave holding a large share of the data is written by many tasks and
+        a small one by one.  The rebalance hint lets adaptive execution merge
+        the small pieces into fewer tasks.
         """
         token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        keys = [F.col(c) for c in WAVE]
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        per_wave = 1
+        staged = content.withColumn("token", F.lit(token))
+        keys = list(WAVE)
         if spread is not None:
-            per_wave = self.files_per_wave or max(1, writers // max(1, len(waves)))
-            keys.append(F.pmod(F.xxhash64(spread), F.lit(per_wave)))
-        (content.withColumn("token", F.lit(token))
-         .repartition(max(1, min(len(waves) * per_wave, writers)), *keys)
-         .write.partitionBy("token", *WAVE).mode("append").parquet(f"{self.root}/data"))
+            sizes = wave_bytes or {}
+            if self.files_per_wave is not None:
+                writers = {w: self.files_per_wave for w in waves}
+            else:
+                writers = {w: max(1, -(-sizes.get(w, 0) // TARGET_FILE_BYTES)) for w in waves}
+            if max(writers.values()) > 1:
+                wave_key = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in WAVE])
+                counts = F.create_map(*[x for w, n in writers.items()
+                                        for x in (F.lit(f"{'~' if w[0] is None else w[0]}/"
+                                                        f"{'~' if w[1] is None else w[1]}"), F.lit(n))])
+                staged = staged.withColumn(
+                    "_writer", F.pmod(F.xxhash64(spread), F.coalesce(counts[wave_key], F.lit(1))))
+                keys.append("_writer")
+        staged = staged.hint("rebalance", *keys)
+        if "_writer" in keys:
+            staged = staged.drop("_writer")
+        staged.write.partitionBy("token", *WAVE).mode("append").parquet(f"{self.root}/data")
         marker = {"token": token, "waves": [list(w) for w in waves], "batch": batch,
                   "columns": content.columns}
         suffix = ".json"
@@ -198,9 +229,26 @@ class CuratedTable:
             merged = latest_versions(keep.unionByName(updates))
         else:
             merged = latest_versions(updates)
-        self.replace_waves(merged, waves, batch)
+        # Expected size of each rewritten wave: what it holds now plus an even
+        # share of the delivered files.
+        stored = self.wave_bytes() if current is not None else {}
+        delivered = self._input_bytes(updates) // max(1, len(waves))
+        sizes = {w: stored.get(w, 0) + delivered for w in waves}
+        self.replace_waves(merged, waves, batch, wave_bytes=sizes)
         return waves
 
+    def _input_bytes(self, df: DataFrame) -> int:
+        """Size of the files behind ``df`` (0 when it has none)."""
+        total = 0
+        for f in df.inputFiles():
+            path = self._jpath(f)
+            try:
+                total += int(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+                             .getFileStatus(path).getLen())
+            except Exception:
+                return total
+        return total
+
     def compact(self) -> None:
         """Rewrite the live table into one fresh folder and commit a snapshot.
 
@@ -214,4 +262,5 @@ class CuratedTable:
         if not live:
             return
         batches = sorted(self.committed_batches())
-        self.replace_waves(self.read(), list(live), snapshot={"snapshot": True, "batches": batches})
+        self.replace_waves(self.read(), list(live), snapshot={"snapshot": True, "batches": batches},
+                           wave_bytes=self.wave_bytes())

@@ -129,3 +129,18 @@ def test_compact_keeps_content_and_batches(spark, survey, work):
     table.merge(parts[1], batch="s:1")
     _same(table.read(), latest_versions(survey))
     assert table.committed_batches() == {"s:0", "s:1"}
+
+
+def test_spread_waves_over_several_writers(spark, survey, work):
+    # Small pieces are normally merged by adaptive execution; keep them apart
+    # here to see each wave written by several tasks.
+    table = CuratedTable(spark, os.path.join(work, "t"), files_per_wave=3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.merge(survey)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    _same(table.read(), latest_versions(survey))
+    files = [f for r, _, fs in os.walk(os.path.join(work, "t", "data")) for f in fs if f.endswith(".parquet")]
+    waves = latest_versions(survey).select("anio", "mes").distinct().count()
+    assert len(files) > waves
