@@ -161,8 +161,7 @@ class CuratedTable:
         over writers by the hash of ``spread``, as many as its expected size
         (``wave_bytes``) needs for files of about ``TARGET_FILE_BYTES``, so a
         wave holding a large share of the data is written by many tasks and
-        a small one by one.  The rebalance hint lets adaptive execution merge
-        the small pieces into fewer tasks.
+        a small one by one.
         """
         token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         staged = content.withColumn("token", F.lit(token))
@@ -181,9 +180,13 @@ class CuratedTable:
                 staged = staged.withColumn(
                     "_writer", F.pmod(F.xxhash64(spread), F.coalesce(counts[wave_key], F.lit(1))))
                 keys.append("_writer")
-        staged = staged.hint("rebalance", *keys)
         if "_writer" in keys:
-            staged = staged.drop("_writer")
+            # About one (wave, writer) key per task, each ~TARGET_FILE_BYTES.
+            total = sum(writers.values())
+            staged = staged.repartition(max(total, int(self.spark.conf.get("spark.sql.shuffle.partitions"))),
+                                        *keys).drop("_writer")
+        else:
+            staged = staged.repartition(*keys)
         staged.write.partitionBy("token", *WAVE).mode("append").parquet(f"{self.root}/data")
         marker = {"token": token, "waves": [list(w) for w in waves], "batch": batch,
                   "columns": content.columns}
