@@ -98,3 +98,17 @@ def as_long(report: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
         part = df.select(F.lit(section).alias("section"), row_key.alias("row_key"), F.inline(cells))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def write_tables(report: dict[str, tuple[DataFrame, list[str]]], out_dir: str) -> list[str]:
+    """Write every table of a report as Parquet under ``out_dir/<section>``.
+
+    ``out_dir`` must not hold those sections yet; nothing is replaced.
+    Returns the paths written.
+    """
+    paths = []
+    for section, (df, _) in report.items():
+        path = f"{out_dir.rstrip('/')}/{section}"
+        df.write.mode("errorifexists").parquet(path)
+        paths.append(path)
+    return paths

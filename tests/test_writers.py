@@ -37,3 +37,15 @@ def test_decoded_merge_equals_batch_curation(spark):
     for part in survey.randomSplit([1.0, 1.0, 1.0], seed=2):
         jobs.merge_decoded_deliveries(spark, root, part, *lookups)
     _same(CuratedTable(spark, root).read(), jobs.curate_decoded_survey(spark, folder))
+
+
+def test_report_tables_are_written(spark):
+    from laborpulse.plans import reports
+
+    survey = read_survey(spark, data_dir("sf0.001"))
+    report = reports.cohort_tables(survey)
+    out = os.path.join(tempfile.mkdtemp(prefix="laborpulse-report-", dir="/tmp"), "cohorts")
+    paths = reports.write_tables(report, out)
+    assert len(paths) == len(report)
+    sizes = spark.read.parquet(os.path.join(out, "cohort_sizes")).collect()
+    assert len(sizes) == 6
