@@ -12,17 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborpulse.plans import building_blocks, cohorts, curation, decoding, income, reports, research, tables, waves
 from laborpulse.operators.learning import classify_status, impute_income
 from laborpulse.operators.lookups import attach_names
 from laborpulse.operators.versions import latest_versions
+from laborpulse.plans import building_blocks, cohorts, curation, decoding, income, reports, research, tables, waves
 from laborpulse.schema import SELECTED_PROVINCE_CODES
 from laborpulse.session import new_work_dir
-from laborpulse.sources import lines
+from laborpulse.sources import lines, read_cantons, read_months, read_provinces, read_survey, read_survey_lines
 from laborpulse.sources.curated import CuratedTable
 from laborpulse.streaming.deliveries import start_delivery_stream
-from laborpulse.sources import read_cantons, read_months, read_provinces, read_survey, read_survey_lines
-
 
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_survey(spark, data_dir)
