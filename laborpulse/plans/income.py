@@ -85,12 +85,12 @@ GROUP BY 1
 def gender_income_gap_by_year(survey: DataFrame) -> DataFrame:
     """Per year: mean income of men and of women and the gap in percent.
 
-    ``gap_pct = 100 * (mean_men - mean_women) / mean_men``; NULL when a
-    mean is missing or the men's mean is 0.
+    Every year of the survey has a row; other gender values are left out
+    of the means.  ``gap_pct = 100 * (mean_men - mean_women) / mean_men``;
+    NULL when a mean is missing or the men's mean is 0.
     """
     genero = F.col("genero")
-    out = (survey.where(genero.isin(MAN, WOMAN))
-           .groupBy("anio")
+    out = (survey.groupBy("anio")
            .agg(F.avg(F.when(genero == MAN, F.col(INCOME))).alias("mean_men"),
                 F.avg(F.when(genero == WOMAN, F.col(INCOME))).alias("mean_women")))
     gap = F.try_divide(F.lit(100.0) * (F.col("mean_men") - F.col("mean_women")), F.col("mean_men"))
@@ -103,5 +103,5 @@ SELECT anio, mean_men, mean_women,
 FROM (SELECT anio,
              avg(ingreso_laboral) FILTER (WHERE genero = {quote(MAN)}) AS mean_men,
              avg(ingreso_laboral) FILTER (WHERE genero = {quote(WOMAN)}) AS mean_women
-      FROM survey_records WHERE genero IN ({quote(MAN)}, {quote(WOMAN)}) GROUP BY 1)
+      FROM survey_records GROUP BY 1)
 """
