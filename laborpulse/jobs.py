@@ -247,8 +247,14 @@ def canton_province_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_decoded_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoding.curate_decoded_survey(_survey(spark, data_dir), read_provinces(spark, data_dir),
-                                          read_cantons(spark, data_dir), read_months(spark, data_dir))
+    """Merge the deliveries, with names beside codes, into a new curated table
+    partitioned by wave (under the shared work folder) and return it."""
+    root = f"{new_work_dir(spark, 'curate_decoded_survey')}/table"
+    merge_decoded_deliveries(spark, root, _survey(spark, data_dir), read_provinces(spark, data_dir),
+                             read_cantons(spark, data_dir), read_months(spark, data_dir))
+    return _read_curated(spark, root, lambda: decoding.curate_decoded_survey(
+        _survey(spark, data_dir), read_provinces(spark, data_dir), read_cantons(spark, data_dir),
+        read_months(spark, data_dir)).schema)
 
 
 # Waves.
@@ -302,7 +308,12 @@ def gender_income_gap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # Curated tables.
 
 def upsert_survey_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.upsert_survey_records(_survey(spark, data_dir))
+    """Merge the deliveries into a new curated latest-version table (under
+    the shared work folder) and return it."""
+    root = f"{new_work_dir(spark, 'upsert_survey_records')}/table"
+    survey = _survey(spark, data_dir)
+    merge_deliveries(spark, root, survey)
+    return _read_curated(spark, root, lambda: survey.schema)
 
 
 def drop_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,8 +330,17 @@ def preview_survey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Delivered raw lines.
 
+def _ingest(spark: SparkSession, data_dir: str, purpose: str) -> tuple[str, str]:
+    work = new_work_dir(spark, purpose)
+    typed, quarantined = f"{work}/typed", f"{work}/quarantine"
+    lines.ingest_lines(read_survey_lines(spark, data_dir), typed, quarantined)
+    return typed, quarantined
+
+
 def ingest_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.parse_survey_lines(read_survey_lines(spark, data_dir))
+    """Write typed rows and quarantined lines as tables; return the typed rows."""
+    typed, _ = _ingest(spark, data_dir, "ingest_survey_lines")
+    return spark.read.parquet(typed)
 
 
 def infer_survey_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +348,10 @@ def infer_survey_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.quarantine_survey_lines(read_survey_lines(spark, data_dir)).drop("line")
+    """Write the quarantine table (failing lines with their text) and return
+    its rows without the text."""
+    _, quarantined = _ingest(spark, data_dir, "quarantine_survey_lines")
+    return spark.read.parquet(quarantined).drop("line")
 
 
 # Curated tables kept on shared storage.
@@ -349,6 +372,12 @@ def merge_decoded_deliveries(spark: SparkSession, table_root: str, deliveries: D
     return CuratedTable(spark, table_root).merge(named)
 
 
+def _read_curated(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The curated table at ``root``; an empty one (``schema()``) before any rows."""
+    table = CuratedTable(spark, root).read()
+    return table if table is not None else spark.createDataFrame([], schema())
+
+
 def _run_delivery_stream(spark: SparkSession, data_dir: str, purpose: str,
                          with_counts: bool) -> tuple[str, DataFrame]:
     survey = read_survey(spark, data_dir)
@@ -364,8 +393,7 @@ def _run_delivery_stream(spark: SparkSession, data_dir: str, purpose: str,
 def stream_survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the delivery stream over the survey and return the curated table."""
     work, survey = _run_delivery_stream(spark, data_dir, "stream_survey_upsert", False)
-    table = CuratedTable(spark, f"{work}/table").read()
-    return table if table is not None else spark.createDataFrame([], survey.schema)
+    return _read_curated(spark, f"{work}/table", lambda: survey.schema)
 
 
 def stream_wave_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

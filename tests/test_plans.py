@@ -36,7 +36,7 @@ def test_one_scan(spark, name):
 
 
 @pytest.mark.parametrize("name", ["decode_provinces", "decode_cantons", "decode_months", "top_province_name",
-                                  "curate_decoded_survey"])
+                                  "wave_coverage", "canton_ranking"])
 def test_lookups_are_broadcast(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in text
@@ -50,6 +50,9 @@ def test_filters_and_pruning_reach_the_scan(spark):
 
 
 def test_latest_versions_aggregate_partially(spark):
-    text = plan_text(jobs.upsert_survey_records(spark, data_dir("sf0.01")))
+    from laborpulse.plans import curation
+    from laborpulse.sources import read_survey
+
+    text = plan_text(curation.upsert_survey_records(read_survey(spark, data_dir("sf0.01"))))
     assert "partial_max" in text
     assert "Window" not in text
