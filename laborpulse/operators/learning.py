@@ -80,8 +80,11 @@ def classify_status(records: DataFrame, holdout: Column, seed: int = 17,
     assembler = VectorAssembler(
         inputCols=[f"_{c}_idx" for c in STATUS_CATEGORIES] + numeric, outputCol="_features",
         handleInvalid="keep")
+    # Each tree sees half of the training rows: the usual bagging fraction,
+    # and half the work per tree.
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                                    numTrees=num_trees, maxDepth=max_depth, maxBins=32, seed=seed)
+                                    numTrees=num_trees, maxDepth=max_depth, maxBins=32,
+                                    subsamplingRate=0.5, seed=seed)
     model = Pipeline(stages=[*_indexers(STATUS_CATEGORIES), assembler, forest]).fit(label.transform(train))
     # The model is fitted; predictions re-read the rows they need.
     data.unpersist()
