@@ -144,3 +144,16 @@ def test_spread_waves_over_several_writers(spark, survey, work):
     files = [f for r, _, fs in os.walk(os.path.join(work, "t", "data")) for f in fs if f.endswith(".parquet")]
     waves = latest_versions(survey).select("anio", "mes").distinct().count()
     assert len(files) > waves
+
+
+def test_uncommitted_write_is_ignored_and_rerun_completes(spark, survey, work):
+    root = os.path.join(work, "t")
+    table = CuratedTable(spark, root)
+    first, second = survey.randomSplit([1.0, 1.0], seed=9)
+    table.merge(first)
+    # A merge that stopped after writing its data but before its marker.
+    (second.withColumn("token", F.lit("99999999999999999999-stopped"))
+     .write.partitionBy("token", "anio", "mes").mode("append").parquet(os.path.join(root, "data")))
+    _same(table.read(), latest_versions(first))
+    table.merge(second)
+    _same(table.read(), latest_versions(survey))
