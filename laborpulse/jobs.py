@@ -550,10 +550,7 @@ def sql_then_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return building_blocks.sql_then_filter(spark, _named(spark, data_dir), read_provinces(spark, data_dir))
 
 
-def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The province lookup as read for a join: code and name, names untrimmed."""
-    return read_provinces(spark, data_dir).select("codigoprov", "nombreprov")
-
+# Headline rates and canton rankings.
 
 def employment_rate_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.employment_rate_by_wave(_survey(spark, data_dir))
