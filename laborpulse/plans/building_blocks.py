@@ -9,8 +9,6 @@ and checked on its own.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from laborpulse.functions.columns import percent, round_half_up
 from laborpulse.operators.frequencies import ranking
 from laborpulse.operators.lookups import sized_broadcast
 from laborpulse.operators.pivots import spark_pivot
-from laborpulse.plans.sqltext import in_list, quote
+from laborpulse.plans.sqltext import in_list, quote, temp_views
 from laborpulse.plans.research import NAMED_SQL
 from laborpulse.schema import (
     ADEQUATE,
@@ -210,26 +208,25 @@ ROUND_HALF_UP_SQL = ("SELECT condicion_actividad, round(avg(ingreso_laboral)) AS
 
 def sql_temp_view(spark: SparkSession, named: DataFrame) -> DataFrame:
     """The decoded survey registered under a SQL name and read back by SQL."""
-    view = f"survey_named_{uuid.uuid4().hex[:12]}"
-    named.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view}")
+    with temp_views(spark, survey_named=named) as v:
+        return spark.sql(f"SELECT * FROM {v['survey_named']}")
 
 
 def sql_group_count(spark: SparkSession, named: DataFrame) -> DataFrame:
     """Rows per province name through SQL, the key given an alias."""
-    view = f"survey_named_{uuid.uuid4().hex[:12]}"
-    named.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT nombreprov AS Provincia, count(*) AS count FROM {view} GROUP BY nombreprov")
+    with temp_views(spark, survey_named=named) as v:
+        return spark.sql(f"SELECT nombreprov AS Provincia, count(*) AS count FROM {v['survey_named']} "
+                         "GROUP BY nombreprov")
 
 
 def sql_then_filter(spark: SparkSession, named: DataFrame, provinces: DataFrame) -> DataFrame:
     """Rows per province name through SQL, filtered by a SQL text afterwards
     (names containing the default province's name)."""
-    view = f"provinces_{uuid.uuid4().hex[:12]}"
-    provinces.createOrReplaceTempView(view)
     counts = sql_group_count(spark, named)
-    return counts.where(
-        f"contains(Provincia, (SELECT first(nombreprov) FROM {view} WHERE codigoprov = {SQL_PROVINCE_CODE}))")
+    with temp_views(spark, provinces=provinces) as v:
+        return counts.where(
+            f"contains(Provincia, (SELECT first(nombreprov) FROM {v['provinces']} "
+            f"WHERE codigoprov = {SQL_PROVINCE_CODE}))")
 
 
 def filter_like(spark: SparkSession, named: DataFrame, provinces: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ every delivered row.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from laborpulse.functions.columns import percent
 from laborpulse.operators.frequencies import frequencies, ranking
 from laborpulse.operators.lookups import decode
 from laborpulse.operators.pivots import pivot_table
-from laborpulse.plans.sqltext import in_list, quote
+from laborpulse.plans.sqltext import in_list, quote, temp_views
 from laborpulse.schema import (
     ADULT_AGE,
     AGRICULTURE,
@@ -234,12 +233,6 @@ FROM ({NAMED_SQL}) GROUP BY 1
 """
 
 
-def _view(spark: SparkSession, df: DataFrame, prefix: str) -> str:
-    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(name)
-    return name
-
-
 def _like_pattern(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
     return "%" + escaped.replace("'", "\\'") + "%"
@@ -254,15 +247,16 @@ def sql_province_count(spark: SparkSession, named: DataFrame, provinces: DataFra
     lookup gives the default province code is used, found by a scalar
     subquery rather than a round trip through the driver.
     """
-    view = _view(spark, named, "survey_named")
-    counts = spark.sql(f"SELECT nombreprov AS Provincia, count(*) AS count FROM {view} GROUP BY nombreprov")
-    if text is None:
-        lk = _view(spark, provinces, "provinces")
-        counts = counts.where(F.expr(
-            f"contains(Provincia, (SELECT first(nombreprov) FROM {lk} WHERE codigoprov = {SQL_PROVINCE_CODE}))"))
-    else:
-        counts = counts.where(f"Provincia LIKE '{_like_pattern(text)}'")
-    return counts.orderBy("Provincia").limit(1)
+    with temp_views(spark, survey_named=named, provinces=provinces) as v:
+        counts = spark.sql(f"SELECT nombreprov AS Provincia, count(*) AS count FROM {v['survey_named']} "
+                           "GROUP BY nombreprov")
+        if text is None:
+            counts = counts.where(F.expr(
+                f"contains(Provincia, (SELECT first(nombreprov) FROM {v['provinces']} "
+                f"WHERE codigoprov = {SQL_PROVINCE_CODE}))"))
+        else:
+            counts = counts.where(f"Provincia LIKE '{_like_pattern(text)}'")
+        return counts.orderBy("Provincia").limit(1)
 
 
 SQL_PROVINCE_COUNT_SQL = f"""
@@ -274,9 +268,10 @@ GROUP BY 1 ORDER BY 1 LIMIT 1
 
 def sql_agri_count(spark: SparkSession, named: DataFrame, label: str = AGRICULTURE) -> DataFrame:
     """Rows per industry label containing ``label``, through Spark SQL."""
-    view = _view(spark, named, "survey_named")
-    counts = spark.sql(f"SELECT rama_actividad, count(*) AS count FROM {view} GROUP BY rama_actividad")
-    return counts.where(f"rama_actividad LIKE '{_like_pattern(label)}'")
+    with temp_views(spark, survey_named=named) as v:
+        counts = spark.sql(f"SELECT rama_actividad, count(*) AS count FROM {v['survey_named']} "
+                           "GROUP BY rama_actividad")
+        return counts.where(f"rama_actividad LIKE '{_like_pattern(label)}'")
 
 
 SQL_AGRI_COUNT_SQL = f"""
@@ -288,9 +283,9 @@ GROUP BY 1
 
 def sql_minors_by_age(spark: SparkSession, named: DataFrame, age: int = ADULT_AGE) -> DataFrame:
     """Rows per age through Spark SQL, then ages below ``age``; equals minors_by_age."""
-    view = _view(spark, named, "survey_named")
-    counts = spark.sql(f"SELECT edad, count(*) AS count FROM {view} GROUP BY edad")
-    return counts.where(f"`edad` < {int(age)}")
+    with temp_views(spark, survey_named=named) as v:
+        counts = spark.sql(f"SELECT edad, count(*) AS count FROM {v['survey_named']} GROUP BY edad")
+        return counts.where(f"`edad` < {int(age)}")
 
 
 SQL_MINORS_BY_AGE_SQL = MINORS_BY_AGE_SQL

@@ -56,3 +56,11 @@ def test_latest_versions_aggregate_partially(spark):
     text = plan_text(curation.upsert_survey_records(read_survey(spark, data_dir("sf0.01"))))
     assert "partial_max" in text
     assert "Window" not in text
+
+
+def test_sql_jobs_leave_no_temporary_views(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    for name in ["sql_province_count", "sql_agri_count", "sql_minors_by_age", "sql_temp_view",
+                 "sql_group_count", "sql_then_filter"]:
+        getattr(jobs, name)(spark, data_dir("sf0.01")).collect()
+    assert {t.name for t in spark.catalog.listTables()} == before
