@@ -25,13 +25,16 @@ def frequencies(df: DataFrame, by: str | Sequence[str], name: str = "count") ->
 
 
 def ranking(df: DataFrame, by: str | Sequence[str], name: str = "count",
-            top: int | None = None) -> DataFrame:
+            top: int | None = None, ordered: bool = True) -> DataFrame:
     """Groups from most to least frequent, ties by key ascending with NULL first.
 
     ``top`` keeps only the first ``top`` groups (a top-k, planned as
-    ``TakeOrderedAndProject`` without a full sort).
+    ``TakeOrderedAndProject`` without a full sort).  ``ordered=False``
+    returns the counts unsorted, for callers that combine several tables.
     """
     keys = [by] if isinstance(by, str) else list(by)
+    if not ordered and top is None:
+        return frequencies(df, keys, name)
     ordered = frequencies(df, keys, name).orderBy(
         F.col(name).desc(), *[F.col(k).asc_nulls_first() for k in keys])
     return ordered.limit(top) if top is not None else ordered

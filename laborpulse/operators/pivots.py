@@ -68,15 +68,16 @@ def pivot_table(df: DataFrame, rows: str | Sequence[str], column: str,
 
 
 def crosstab(df: DataFrame, row: str, column: str, buckets: Sequence[Bucket],
-             other: str | None = None) -> DataFrame:
+             other: str | None = None, order: bool = True) -> DataFrame:
     """Two-way count table with 0 for empty cells.
 
     The key column is named ``<row>_<column>`` and holds the row value as
-    text, NULL shown as ``null``.  Rows are sorted by that text.
+    text, NULL shown as ``null``.  Rows are sorted by that text unless
+    ``order`` is false.
     """
     key = f"{row}_{column}"
     keyed = df.withColumn(key, F.coalesce(F.col(row).cast("string"), F.lit("null")))
-    return pivot_table(keyed, key, column, buckets, "count_zero", other=other, order=True)
+    return pivot_table(keyed, key, column, buckets, "count_zero", other=other, order=order)
 
 
 def spark_pivot(df: DataFrame, rows: str | Sequence[str], column: str,

@@ -50,13 +50,15 @@ def education_values(survey: DataFrame) -> DataFrame:
 EDUCATION_VALUES_SQL = "SELECT DISTINCT nivel_de_instruccion FROM survey_records"
 
 
-def education_by_cohort(survey: DataFrame) -> DataFrame:
+def education_by_cohort(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Education levels ranked by rows within each of the six cohorts.
 
     One two-key aggregate serves all six cohorts.  Ordered by cohort, count
     descending, then level ascending with NULL first.
     """
     counts = frequencies(survey.where(F.col(STATUS).isin(COHORTS)), [STATUS, EDUCATION])
+    if not ordered:
+        return counts
     return counts.orderBy(F.col(STATUS).asc_nulls_first(), F.col("count").desc(),
                           F.col(EDUCATION).asc_nulls_first())
 

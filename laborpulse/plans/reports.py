@@ -1,7 +1,9 @@
 """Three end-to-end reports -- employment cohorts, demographic tables and
 research questions -- as one long table each.
 
-A report is a set of named tables.  ``as_long`` stacks them into one
+A report is a set of named tables, built unsorted: row order means nothing
+once the tables are stacked, and a global sort per table would cost a
+sampling job each.  ``as_long`` stacks them into one
 DataFrame with columns ``section``, ``row_key``, ``column`` and ``value``
 (text), so a whole report can be written or shown in one go; the named
 tables themselves stay available for callers that want them one by one.
@@ -22,7 +24,7 @@ def cohort_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
         "status_values": (cohorts.status_values(survey), ["condicion_actividad"]),
         "cohort_sizes": (cohorts.cohort_sizes(survey), ["condicion_actividad"]),
         "education_values": (cohorts.education_values(survey), ["nivel_de_instruccion"]),
-        "education_by_cohort": (cohorts.education_by_cohort(survey),
+        "education_by_cohort": (cohorts.education_by_cohort(survey, ordered=False),
                                 ["condicion_actividad", "nivel_de_instruccion"]),
         "adequate_min_income": (cohorts.adequate_min_income(survey), []),
         "adequate_max_income": (cohorts.adequate_max_income(survey), []),
@@ -37,20 +39,20 @@ def demographic_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str
     """Every demographic crosstab, pivot table and ranking."""
     status = ["condicion_actividad"]
     return {
-        "status_gender_crosstab": (tables.status_gender_crosstab(survey), ["condicion_actividad_genero"]),
-        "min_age_status_gender": (tables.min_age_status_gender(survey), status),
-        "max_age_status_gender": (tables.max_age_status_gender(survey), status),
-        "max_income_status_ethnicity": (tables.max_income_status_ethnicity(survey), status),
+        "status_gender_crosstab": (tables.status_gender_crosstab(survey, ordered=False), ["condicion_actividad_genero"]),
+        "min_age_status_gender": (tables.min_age_status_gender(survey, ordered=False), status),
+        "max_age_status_gender": (tables.max_age_status_gender(survey, ordered=False), status),
+        "max_income_status_ethnicity": (tables.max_income_status_ethnicity(survey, ordered=False), status),
         "status_by_province": (tables.status_by_province(survey), status),
         "status_by_marital": (tables.status_by_marital(survey), status),
-        "avg_age_status_ethnicity": (tables.avg_age_status_ethnicity(survey), status),
+        "avg_age_status_ethnicity": (tables.avg_age_status_ethnicity(survey, ordered=False), status),
         "gender_by_ethnicity_province": (tables.gender_by_ethnicity_province(survey), ["etnia", "provincia"]),
-        "avg_income_status_education_gender": (tables.avg_income_status_education_gender(survey),
+        "avg_income_status_education_gender": (tables.avg_income_status_education_gender(survey, ordered=False),
                                                ["condicion_actividad", "nivel_de_instruccion"]),
-        "status_ranking": (tables.status_ranking(survey), status),
+        "status_ranking": (tables.status_ranking(survey, ordered=False), status),
         "top_province_code": (tables.top_province_code(survey), ["provincia"]),
-        "province_code_ranking": (tables.province_code_ranking(survey), ["provincia"]),
-        "marital_by_year": (tables.marital_by_year(survey), ["anio"]),
+        "province_code_ranking": (tables.province_code_ranking(survey, ordered=False), ["provincia"]),
+        "marital_by_year": (tables.marital_by_year(survey, ordered=False), ["anio"]),
     }
 
 
@@ -61,14 +63,14 @@ def research_tables(spark: SparkSession, survey: DataFrame,
     names = provinces.where(F.col("codigoprov").isin(research.SELECTED_PROVINCE_CODES)).select("nombreprov")
     return {
         "forces_with_secondary": (research.forces_with_secondary(survey), ["grupo_ocupacion"]),
-        "forces_education_ranking": (research.forces_education_ranking(survey), ["nivel_de_instruccion"]),
-        "forces_education_pivot": (research.forces_education_pivot(survey), ["nivel_de_instruccion"]),
+        "forces_education_ranking": (research.forces_education_ranking(survey, ordered=False), ["nivel_de_instruccion"]),
+        "forces_education_pivot": (research.forces_education_pivot(survey, ordered=False), ["nivel_de_instruccion"]),
         "agri_at_least_basic_wage": (research.agri_at_least_basic_wage(survey), ["rama_actividad"]),
         "agri_below_basic_wage": (research.agri_below_basic_wage(survey), ["rama_actividad"]),
         "agri_missing_income": (research.agri_missing_income(survey), ["rama_actividad"]),
-        "agri_missing_income_by_year": (research.agri_missing_income_by_year(named), ["anio"]),
+        "agri_missing_income_by_year": (research.agri_missing_income_by_year(named, ordered=False), ["anio"]),
         "top_province_name": (research.top_province_name(named), ["nombreprov"]),
-        "selected_provinces_ranking": (research.selected_provinces_ranking(named, names), ["nombreprov"]),
+        "selected_provinces_ranking": (research.selected_provinces_ranking(named, names, ordered=False), ["nombreprov"]),
         "minors_count": (research.minors_count(named), []),
         "minors_by_age": (research.minors_by_age(named), ["edad"]),
         "minors_status_by_age": (research.minors_status_by_age(named), ["condicion_actividad"]),

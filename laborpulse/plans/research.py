@@ -59,9 +59,9 @@ GROUP BY 1
 """
 
 
-def forces_education_ranking(survey: DataFrame) -> DataFrame:
+def forces_education_ranking(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Education levels of armed-forces members, most frequent first."""
-    return ranking(survey.where(F.col(OCCUPATION) == ARMED_FORCES), EDUCATION)
+    return ranking(survey.where(F.col(OCCUPATION) == ARMED_FORCES), EDUCATION, ordered=ordered)
 
 
 FORCES_EDUCATION_RANKING_SQL = f"""
@@ -71,11 +71,11 @@ GROUP BY 1 ORDER BY count DESC, nivel_de_instruccion NULLS FIRST
 """
 
 
-def forces_education_pivot(survey: DataFrame) -> DataFrame:
+def forces_education_pivot(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Armed-forces rows per education level as one occupation column."""
     cohort = survey.where(F.col(OCCUPATION) == ARMED_FORCES)
     return pivot_table(cohort, EDUCATION, OCCUPATION, [("fuerzas_armadas", ARMED_FORCES)],
-                       "count", order=True)
+                       "count", order=ordered)
 
 
 FORCES_EDUCATION_PIVOT_SQL = f"""
@@ -117,10 +117,10 @@ AGRI_BELOW_BASIC_WAGE_SQL = _agri_sql(f"ingreso_laboral < {BASIC_WAGE}")
 AGRI_MISSING_INCOME_SQL = _agri_sql("ingreso_laboral IS NULL")
 
 
-def agri_missing_income_by_year(named: DataFrame) -> DataFrame:
+def agri_missing_income_by_year(named: DataFrame, ordered: bool = True) -> DataFrame:
     """Per year, agricultural workers with missing income (known provinces)."""
     cohort = named.where((F.col(INDUSTRY) == AGRICULTURE) & F.col(INCOME).isNull())
-    return pivot_table(cohort, "anio", INDUSTRY, [("agri", AGRICULTURE)], "count", order=True)
+    return pivot_table(cohort, "anio", INDUSTRY, [("agri", AGRICULTURE)], "count", order=ordered)
 
 
 AGRI_MISSING_INCOME_BY_YEAR_SQL = f"""
@@ -162,7 +162,8 @@ GROUP BY 1 ORDER BY count DESC, nombreprov LIMIT 1
 """
 
 
-def selected_provinces_ranking(named: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
+def selected_provinces_ranking(named: DataFrame, names: Sequence[str] | DataFrame,
+                               ordered: bool = True) -> DataFrame:
     """A fixed list of provinces ranked by rows (not the actual top seven).
 
     ``names`` is a list of names, or a one-column DataFrame of names taken
@@ -173,7 +174,7 @@ def selected_provinces_ranking(named: DataFrame, names: Sequence[str] | DataFram
         cohort = named.join(wanted, "nombreprov", "left_semi")
     else:
         cohort = named.where(F.col("nombreprov").isin(list(names)))
-    return ranking(cohort, "nombreprov")
+    return ranking(cohort, "nombreprov", ordered=ordered)
 
 
 SELECTED_PROVINCES_RANKING_SQL = f"""

@@ -31,9 +31,9 @@ def _agg(fn: str, measure: str) -> str:
     return f"{fn}({measure}) FILTER (WHERE {{cond}})"
 
 
-def status_gender_crosstab(survey: DataFrame) -> DataFrame:
+def status_gender_crosstab(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Rows by status and gender; empty cells 0, NULL status shown as 'null'."""
-    return crosstab(survey, STATUS, "genero", GENDER_BUCKETS, other="otro")
+    return crosstab(survey, STATUS, "genero", GENDER_BUCKETS, other="otro", order=ordered)
 
 
 STATUS_GENDER_CROSSTAB_SQL = f"""
@@ -43,10 +43,10 @@ FROM survey_records GROUP BY 1 ORDER BY 1
 """
 
 
-def min_age_status_gender(survey: DataFrame) -> DataFrame:
+def min_age_status_gender(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Youngest age per status and gender."""
     return pivot_table(survey, STATUS, "genero", GENDER_BUCKETS, "min", "edad",
-                       other="otro", order=True)
+                       other="otro", order=ordered)
 
 
 MIN_AGE_STATUS_GENDER_SQL = f"""
@@ -56,10 +56,10 @@ FROM survey_records GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
-def max_age_status_gender(survey: DataFrame) -> DataFrame:
+def max_age_status_gender(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Oldest age per status and gender."""
     return pivot_table(survey, STATUS, "genero", GENDER_BUCKETS, "max", "edad",
-                       other="otro", order=True)
+                       other="otro", order=ordered)
 
 
 MAX_AGE_STATUS_GENDER_SQL = f"""
@@ -69,10 +69,10 @@ FROM survey_records GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
-def max_income_status_ethnicity(survey: DataFrame) -> DataFrame:
+def max_income_status_ethnicity(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Highest income per status and ethnicity."""
     return pivot_table(survey, STATUS, "etnia", ETHNICITY_BUCKETS, "max", "ingreso_laboral",
-                       other="etnia_otro", order=True)
+                       other="etnia_otro", order=ordered)
 
 
 MAX_INCOME_STATUS_ETHNICITY_SQL = f"""
@@ -106,10 +106,10 @@ FROM survey_records GROUP BY 1
 """
 
 
-def avg_age_status_ethnicity(survey: DataFrame) -> DataFrame:
+def avg_age_status_ethnicity(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Mean age rounded half away from zero, per status and ethnicity."""
     return pivot_table(survey, STATUS, "etnia", ETHNICITY_BUCKETS, "round_avg", "edad",
-                       other="etnia_otro", order=True)
+                       other="etnia_otro", order=ordered)
 
 
 AVG_AGE_STATUS_ETHNICITY_SQL = f"""
@@ -132,10 +132,10 @@ FROM survey_records GROUP BY 1, 2
 """
 
 
-def avg_income_status_education_gender(survey: DataFrame) -> DataFrame:
+def avg_income_status_education_gender(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Unrounded mean income per (status, education), split by gender."""
     return pivot_table(survey, [STATUS, "nivel_de_instruccion"], "genero", GENDER_BUCKETS,
-                       "avg", "ingreso_laboral", other="otro", order=True)
+                       "avg", "ingreso_laboral", other="otro", order=ordered)
 
 
 AVG_INCOME_STATUS_EDUCATION_GENDER_SQL = f"""
@@ -145,9 +145,9 @@ FROM survey_records GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 """
 
 
-def status_ranking(survey: DataFrame) -> DataFrame:
+def status_ranking(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Statuses by rows, most first; ties by status, NULL first."""
-    return ranking(survey, STATUS)
+    return ranking(survey, STATUS, ordered=ordered)
 
 
 STATUS_RANKING_SQL = """
@@ -167,9 +167,9 @@ GROUP BY 1 ORDER BY count DESC, provincia NULLS FIRST LIMIT 1
 """
 
 
-def province_code_ranking(survey: DataFrame) -> DataFrame:
+def province_code_ranking(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Every province code by rows, most first; NULL and unknown codes too."""
-    return ranking(survey, "provincia")
+    return ranking(survey, "provincia", ordered=ordered)
 
 
 PROVINCE_CODE_RANKING_SQL = """
@@ -178,10 +178,10 @@ GROUP BY 1 ORDER BY count DESC, provincia NULLS FIRST
 """
 
 
-def marital_by_year(survey: DataFrame) -> DataFrame:
+def marital_by_year(survey: DataFrame, ordered: bool = True) -> DataFrame:
     """Rows per survey year and marital status, by year."""
     return pivot_table(survey, "anio", "estado", MARITAL_BUCKETS, "count",
-                       other="estado_otro", order=True)
+                       other="estado_otro", order=ordered)
 
 
 MARITAL_BY_YEAR_SQL = f"""
