@@ -234,13 +234,13 @@ def filter_like(spark: SparkSession, named: DataFrame, provinces: DataFrame) ->
     (a case-sensitive substring match)."""
     # The needle is the one lookup row of the default code.
     lk = provinces.where(F.col("codigoprov") == SQL_PROVINCE_CODE).select(F.col("nombreprov").alias("_needle"))
-    return named.join(F.broadcast(lk), F.col("nombreprov").contains(F.col("_needle")), "left_semi")
+    return named.join(sized_broadcast(lk), F.col("nombreprov").contains(F.col("_needle")), "left_semi")
 
 
 def filter_any_of(named: DataFrame, provinces: DataFrame) -> DataFrame:
     """Decoded rows from any of the seven selected provinces."""
     names = provinces.where(F.col("codigoprov").isin(SELECTED_PROVINCE_CODES)).select("nombreprov")
-    names = F.broadcast(names.select(F.col("nombreprov").alias("_name")))
+    names = sized_broadcast(names.select(F.col("nombreprov").alias("_name")))
     return named.join(names, named["nombreprov"] == names["_name"], "left_semi")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from laborpulse.functions.columns import percent
 from laborpulse.operators.frequencies import frequencies, ranking
-from laborpulse.operators.lookups import decode
+from laborpulse.operators.lookups import decode, sized_broadcast
 from laborpulse.operators.pivots import pivot_table
 from laborpulse.plans.sqltext import in_list, quote, temp_views
 from laborpulse.schema import (
@@ -170,7 +170,7 @@ def selected_provinces_ranking(named: DataFrame, names: Sequence[str] | DataFram
     from the lookup; either way it is small and bounded by the lookup.
     """
     if isinstance(names, DataFrame):
-        wanted = F.broadcast(names.select(F.col(names.columns[0]).alias("nombreprov")).distinct())
+        wanted = sized_broadcast(names.select(F.col(names.columns[0]).alias("nombreprov")).distinct())
         cohort = named.join(wanted, "nombreprov", "left_semi")
     else:
         cohort = named.where(F.col("nombreprov").isin(list(names)))

@@ -227,6 +227,7 @@ class CuratedTable:
         if not waves:
             return []
         if current is not None:
+            # At most the survey calendar (years x months).
             wave_df = F.broadcast(self.spark.createDataFrame(waves, "anio int, mes int"))
             keep = current.join(wave_df, [current[c].eqNullSafe(wave_df[c]) for c in WAVE], "left_semi")
             merged = latest_versions(keep.unionByName(updates))

@@ -141,6 +141,7 @@ def infer_survey_schema(lines: DataFrame) -> DataFrame:
         [(i, name) for i, (name, _) in enumerate(SURVEY_FIELDS, start=1)],
         "position int, column_name string")
     names = F.array(*[F.lit(c) for c in _TYPE_CLASSES])
+    # ``widest`` has one row per field position, 17 at most.
     joined = declared.join(F.broadcast(widest), declared["position"] == widest["pos"] + 1, "left")
     return joined.select("position", "column_name",
                          F.element_at(names, F.coalesce(F.col("k"), F.lit(0)) + 1).alias("inferred_type"))

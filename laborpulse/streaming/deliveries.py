@@ -69,6 +69,7 @@ class DeliverySink:
         if batch_name in counts_table.committed_batches():
             return
         latest = table.read()
+        # The touched waves: at most the survey calendar (years x months).
         wave_df = F.broadcast(spark.createDataFrame(waves, "anio int, mes int"))
         touched = latest.join(wave_df, [latest[c].eqNullSafe(wave_df[c]) for c in WAVE], "left_semi")
         counts_table.replace_waves(wave_status_counts(touched), waves, batch=batch_name, spread=None)
