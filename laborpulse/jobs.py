@@ -558,3 +558,7 @@ def employment_rate_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canton_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.canton_ranking(_survey(spark, data_dir), read_cantons(spark, data_dir))
+
+
+def income_deciles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return income.income_deciles_by_year(_survey(spark, data_dir))

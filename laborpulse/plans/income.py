@@ -9,14 +9,15 @@ of all rows never has to be gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborpulse.operators.lookups import decode
 from laborpulse.operators.versions import latest_versions
 from laborpulse.plans.decoding import LATEST_SQL
-from laborpulse.plans.sqltext import quote
-from laborpulse.schema import MAN, OUTLIER_INCOME, WOMAN
+from laborpulse.operators.learning import NOT_REPORTED_INCOME
+from laborpulse.plans.sqltext import in_list, quote
+from laborpulse.schema import EMPLOYED_STATUSES, MAN, OUTLIER_INCOME, WOMAN
 
 STATUS = "condicion_actividad"
 INCOME = "ingreso_laboral"
@@ -105,3 +106,50 @@ FROM (SELECT anio,
              avg(ingreso_laboral) FILTER (WHERE genero = {quote(WOMAN)}) AS mean_women
       FROM survey_records GROUP BY 1)
 """
+
+
+def income_deciles_by_year(survey: DataFrame) -> DataFrame:
+    """Weighted income deciles of the employed per year (latest versions).
+
+    Records in an employed status with a reported income (not NULL, below
+    the not-reported code) and a positive weight count.  Decile k is the
+    smallest income whose cumulative weight reaches k tenths of the year's
+    weight.  Weights are first summed per (year, income), a table bounded
+    by the distinct incomes rather than the rows, and the running total is
+    a window over that small table.
+    """
+    latest = latest_versions(survey.select("id", "received_at", "anio", STATUS, INCOME, "factor_expansion"))
+    used = latest.where(F.col(STATUS).isin(EMPLOYED_STATUSES) & F.col(INCOME).isNotNull()
+                        & (F.col(INCOME) < NOT_REPORTED_INCOME) & (F.col("factor_expansion") > 0))
+    cells = used.groupBy("anio", INCOME).agg(F.sum("factor_expansion").alias("w"),
+                                             F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("anio").orderBy(INCOME).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("anio")
+    cum = (cells.withColumn("cum", F.sum("w").over(running))
+           .withColumn("total", F.sum("w").over(whole)))
+    per_year = cum.groupBy("anio").agg(
+        F.sum("n").alias("records"),
+        *[F.min(F.when(F.col("cum") * 10 >= F.col("total") * k, F.col(INCOME))).alias(f"d{k}")
+          for k in range(1, 10)])
+    deciles = F.array(*[F.struct(F.lit(k).alias("decile"), F.col(f"d{k}").alias("income"))
+                        for k in range(1, 10)])
+    return per_year.select("anio", F.inline(deciles), "records")
+
+
+INCOME_DECILES_BY_YEAR_SQL = f"""
+WITH l AS ({LATEST_SQL}),
+cells AS (
+  SELECT anio, ingreso_laboral, sum(factor_expansion) AS w, count(*) AS n FROM l
+  WHERE condicion_actividad IN {in_list(EMPLOYED_STATUSES)} AND ingreso_laboral IS NOT NULL
+    AND ingreso_laboral < {NOT_REPORTED_INCOME} AND factor_expansion > 0
+  GROUP BY 1, 2),
+cum AS (
+  SELECT *, sum(w) OVER (PARTITION BY anio ORDER BY ingreso_laboral
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+         sum(w) OVER (PARTITION BY anio) AS total FROM cells),
+deciles AS (SELECT range AS decile FROM range(1, 10))
+SELECT y.anio, CAST(d.decile AS INTEGER) AS decile,
+       (SELECT min(ingreso_laboral) FROM cum WHERE cum.anio = y.anio AND c * 10 >= total * d.decile) AS income,
+       y.records
+FROM (SELECT anio, sum(n) AS records FROM cells GROUP BY 1) y, deciles d
+"""
