@@ -562,3 +562,7 @@ def canton_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_deciles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.income_deciles_by_year(_survey(spark, data_dir))
+
+
+def underemployment_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waves.underemployment_by_education(_survey(spark, data_dir))

@@ -12,7 +12,7 @@ from laborpulse.operators.lookups import attach_names, sized_broadcast
 from laborpulse.operators.versions import latest_versions
 from laborpulse.plans.decoding import LATEST_SQL
 from laborpulse.plans.sqltext import in_list, quote
-from laborpulse.schema import ADEQUATE, EMPLOYED_STATUSES, UNEMPLOYED_STATUSES
+from laborpulse.schema import ADEQUATE, EMPLOYED_STATUSES, UNDEREMPLOYED_STATUSES, UNEMPLOYED_STATUSES
 
 STATUS = "condicion_actividad"
 
@@ -197,3 +197,30 @@ SELECT s.provincia, s.canton, c.nombrecanton, s.rows,
 FROM (SELECT provincia, canton, count(*) AS rows FROM survey_records GROUP BY 1, 2) s
 LEFT JOIN cantons c ON s.canton = c.idcanton
 """
+
+
+def underemployment_by_education(survey: DataFrame) -> DataFrame:
+    """Weighted underemployment rate per year and education level.
+
+    Underemployed means underemployed by working time or by income
+    (statuses 2 and 3); the rate is their share of the weighted labour
+    force (every latest record with a weight) in each cell.
+    """
+    latest = latest_versions(survey.select("id", "received_at", "anio", "nivel_de_instruccion", STATUS,
+                                           "factor_expansion"))
+    w = F.col("factor_expansion")
+    out = latest.groupBy("anio", "nivel_de_instruccion").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(w).alias("labour_force"),
+        F.sum(F.when(F.col(STATUS).isin(UNDEREMPLOYED_STATUSES), w)).alias("_under"))
+    return out.select("anio", "nivel_de_instruccion", "records", "labour_force",
+                      percent(F.coalesce(F.col("_under"), F.lit(0.0)), F.col("labour_force"))
+                      .alias("underemployed_pct"))
+
+
+UNDEREMPLOYMENT_BY_EDUCATION_SQL = f"""
+SELECT anio, nivel_de_instruccion, count(*) AS records, sum(factor_expansion) AS labour_force,
+  100.0::DOUBLE * coalesce(sum(factor_expansion) FILTER (WHERE condicion_actividad IN {in_list(UNDEREMPLOYED_STATUSES)}), 0)
+    / NULLIF(sum(factor_expansion), 0) AS underemployed_pct
+FROM ({LATEST_SQL}) GROUP BY 1, 2
+"""

@@ -70,6 +70,9 @@ EMPLOYED_STATUSES: list[str] = [
     UNPAID,
 ]
 
+# The two underemployed statuses: short of working time, short of income.
+UNDEREMPLOYED_STATUSES: list[str] = [TIME_UNDEREMPLOYED, INCOME_UNDEREMPLOYED]
+
 # The two unemployed statuses.
 UNEMPLOYED_STATUSES: list[str] = [OPEN_UNEMPLOYED, HIDDEN_UNEMPLOYED]
 
