@@ -566,3 +566,7 @@ def income_deciles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underemployment_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.underemployment_by_education(_survey(spark, data_dir))
+
+
+def status_change_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waves.status_change_by_wave(_survey(spark, data_dir))

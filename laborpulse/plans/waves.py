@@ -224,3 +224,35 @@ SELECT anio, nivel_de_instruccion, count(*) AS records, sum(factor_expansion) AS
     / NULLIF(sum(factor_expansion), 0) AS underemployed_pct
 FROM ({LATEST_SQL}) GROUP BY 1, 2
 """
+
+
+def status_change_by_wave(survey: DataFrame) -> DataFrame:
+    """Each status's weighted share of a wave and its change since the
+    status's previous wave (latest versions; months 1 to 12 only).
+
+    Both windows run over the aggregated (wave, status) table, never over
+    records: one sums each wave's weight, the other looks back one wave per
+    status in calendar order.
+    """
+    latest = latest_versions(survey.select("id", "received_at", "anio", "mes", STATUS, "factor_expansion"))
+    cells = (latest.where(F.col("mes").between(1, 12) & F.col("factor_expansion").isNotNull())
+             .groupBy("anio", "mes", STATUS).agg(F.sum("factor_expansion").alias("w")))
+    share = percent(F.col("w"), F.sum("w").over(Window.partitionBy("anio", "mes")))
+    shares = cells.withColumn("share_pct", share)
+    previous = F.lag("share_pct").over(Window.partitionBy(STATUS).orderBy("anio", "mes"))
+    return (shares.withColumn("prev_share_pct", previous)
+            .select("anio", "mes", STATUS, "share_pct", "prev_share_pct",
+                    (F.col("share_pct") - F.col("prev_share_pct")).alias("change_pts")))
+
+
+STATUS_CHANGE_BY_WAVE_SQL = f"""
+WITH cells AS (
+  SELECT anio, mes, condicion_actividad, sum(factor_expansion) AS w FROM ({LATEST_SQL})
+  WHERE mes BETWEEN 1 AND 12 AND factor_expansion IS NOT NULL GROUP BY 1, 2, 3),
+shares AS (
+  SELECT *, 100.0::DOUBLE * w / NULLIF(sum(w) OVER (PARTITION BY anio, mes), 0) AS share_pct FROM cells)
+SELECT anio, mes, condicion_actividad, share_pct,
+       lag(share_pct) OVER (PARTITION BY condicion_actividad ORDER BY anio, mes) AS prev_share_pct,
+       share_pct - lag(share_pct) OVER (PARTITION BY condicion_actividad ORDER BY anio, mes) AS change_pts
+FROM shares
+"""
