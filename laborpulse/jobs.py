@@ -570,3 +570,7 @@ def underemployment_by_education(spark: SparkSession, data_dir: str) -> DataFram
 
 def status_change_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.status_change_by_wave(_survey(spark, data_dir))
+
+
+def province_labour_force_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waves.province_labour_force_trend(_survey(spark, data_dir), read_provinces(spark, data_dir))

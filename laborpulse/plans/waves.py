@@ -256,3 +256,35 @@ SELECT anio, mes, condicion_actividad, share_pct,
        share_pct - lag(share_pct) OVER (PARTITION BY condicion_actividad ORDER BY anio, mes) AS change_pts
 FROM shares
 """
+
+
+def province_labour_force_trend(survey: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Weighted labour force per province and year, with the change in
+    percent since the province's previous year (latest versions).
+
+    Provinces are kept by code, named through a left join (NULL name for a
+    code without lookup row); the look-back window runs over the
+    aggregated (province, year) table.
+    """
+    latest = latest_versions(survey.select("id", "received_at", "anio", "provincia", "factor_expansion"))
+    cells = latest.groupBy("provincia", "anio").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("factor_expansion").alias("labour_force"))
+    previous = F.lag("labour_force").over(Window.partitionBy("provincia").orderBy("anio"))
+    trend = cells.withColumn("prev_labour_force", previous)
+    change = F.try_divide(F.lit(100.0) * (F.col("labour_force") - F.col("prev_labour_force")),
+                          F.col("prev_labour_force"))
+    named = attach_names(trend.withColumn("change_pct", change), provinces, "provincia", "codigoprov")
+    return named.select("provincia", "nombreprov", "anio", "records", "labour_force", "prev_labour_force",
+                        "change_pct")
+
+
+PROVINCE_LABOUR_FORCE_TREND_SQL = f"""
+WITH cells AS (
+  SELECT provincia, anio, count(*) AS records, sum(factor_expansion) AS labour_force
+  FROM ({LATEST_SQL}) GROUP BY 1, 2),
+trend AS (
+  SELECT *, lag(labour_force) OVER (PARTITION BY provincia ORDER BY anio) AS prev_labour_force FROM cells)
+SELECT t.provincia, p.nombreprov, t.anio, t.records, t.labour_force, t.prev_labour_force,
+       100.0::DOUBLE * (t.labour_force - t.prev_labour_force) / NULLIF(t.prev_labour_force, 0) AS change_pct
+FROM trend t LEFT JOIN provinces p ON t.provincia = p.codigoprov
+"""

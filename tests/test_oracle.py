@@ -77,6 +77,7 @@ CASES = {
     "income_deciles_by_year": (jobs.income_deciles_by_year, income.INCOME_DECILES_BY_YEAR_SQL),
     "underemployment_by_education": (jobs.underemployment_by_education, waves.UNDEREMPLOYMENT_BY_EDUCATION_SQL),
     "status_change_by_wave": (jobs.status_change_by_wave, waves.STATUS_CHANGE_BY_WAVE_SQL),
+    "province_labour_force_trend": (jobs.province_labour_force_trend, waves.PROVINCE_LABOUR_FORCE_TREND_SQL),
     "income_outlier_records": (jobs.income_outlier_records, income.INCOME_OUTLIER_RECORDS_SQL),
     "weighted_mean_income_by_province": (jobs.weighted_mean_income_by_province,
                                          income.WEIGHTED_MEAN_INCOME_BY_PROVINCE_SQL),
