@@ -69,8 +69,9 @@ def classify_status(records: DataFrame, holdout: Column, seed: int = 17,
     """
     data, numeric = _numeric_features(_as_text(records, STATUS_CATEGORIES), STATUS_NUMBERS)
     data = data.withColumn("_holdout", F.coalesce(holdout, F.lit(False)))
-    # Fitting makes several passes; keep the prepared rows (spilling to disk
-    # as needed) instead of recomputing them from the deliveries each time.
+    # Fitting makes several passes; keep only the prepared feature columns
+    # (spilling to disk as needed) instead of recomputing them each time.
+    data = data.select("id", STATUS, *[f"_{c}_text" for c in STATUS_CATEGORIES], *numeric, "_holdout")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(~F.col("_holdout"))
     test = data.where(F.col("_holdout"))
@@ -117,6 +118,8 @@ def impute_income(records: DataFrame, train_filter: Column | None = None) -> Dat
             .withColumn("_age_missing", F.col("edad").isNull().cast("double"))
             .withColumn("_missing", income_is_missing(F.col(INCOME)))
             .withColumn("_target", F.log1p(F.col(INCOME).cast("double"))))
+    data = data.select("id", "anio", "mes", STATUS, INCOME, *[f"_{c}_text" for c in INCOME_CATEGORIES],
+                       "_age", "_age2", "_age_missing", "_missing", "_target")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(~F.col("_missing") & (F.col(INCOME) >= 0))
     if train_filter is not None:
