@@ -8,9 +8,9 @@ candidates, the likelihood of both sketches discards hopeless ones, and the
 full shingle sets decide.
 
 Equal sets are one node from the start.  Within a band, documents are compared
-with the smallest one only; other pairs follow just where that leaves a band
-in several components.  So a group of thousands of copies costs as many
-comparisons as it has members, and no link is lost.
+with a few of them only; other pairs follow just where that leaves a band in
+several components.  So the comparisons within a group of thousands of copies
+grow with its members, not with their pairs, and no link is lost.
 """
 
 from __future__ import annotations
@@ -23,22 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborpulse.llm.components import components
-from laborpulse.llm.pairs import similar_pairs
+from laborpulse.llm.pairs import Sets, similar_pairs
 from laborpulse.llm.shingles import shingle_sets
 from laborpulse.llm.tables import written
-from laborpulse.llm.words import mix
+from laborpulse.llm.words import is_among, mix
 
 REGISTERS, ROWS = 128, 4
 BASE = 1.02
 LEVELS = 2**13
+#: Documents of each band with which all others are compared.
+PIVOTS = 4
 _ODD = mix(np.arange(REGISTERS, dtype=np.uint64), 11) | np.uint64(1)
 #: A pair is discarded where a similarity at or above the threshold is this
 #: much less likely (in log units) than the best estimate: about five standard deviations.
 DOUBT = 12.5
 
 
-def registers(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """SetSketch registers of non-empty sets, one row each, and one random bit of each minimum."""
+def registers(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """SetSketch registers of non-empty sets, one row each."""
     starts, low = bounds[:-1], np.empty((len(bounds) - 1, REGISTERS), dtype=np.uint64)
     cuts = np.unique(np.searchsorted(bounds, np.arange(0, int(bounds[-1]) + 32768, 32768)))
     cuts = np.unique(np.concatenate([[0], cuts[cuts < len(bounds)], [len(starts)]]))
@@ -47,8 +49,7 @@ def registers(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
         for i in range(REGISTERS):
             low[first:last, i] = np.minimum.reduceat(own * _ODD[i], at)
     exponential = -np.log1p(-np.maximum(low.astype(np.float64), 0.5) / 2.0**64)
-    level = np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LEVELS)
-    return level.astype(np.uint16), ((low >> np.uint64(20)) & np.uint64(1)).astype(bool)
+    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LEVELS).astype(np.uint16)
 
 
 def _sketch(documents: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
@@ -56,14 +57,12 @@ def _sketch(documents: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     sizes = np.diff(bounds)
     some = np.flatnonzero(sizes)
     at = np.concatenate([bounds[some], bounds[-1:]])
-    bands = [None] * len(sizes)
-    levels, bits = [None] * len(sizes), np.zeros((len(sizes), 2), np.int64)
+    bands, levels = [None] * len(sizes), [None] * len(sizes)
     keys = np.zeros((len(sizes), 2), np.int64)
     if len(some):
-        level, bit = registers(sets, at)
+        level = registers(sets, at)
         for k in (0, 1):
             keys[some, k] = np.add.reduceat(mix(sets, 21 + k), at[:-1]).view(np.int64)
-            bits[some, k] = np.packbits(bit[:, 64 * k:64 * k + 64], axis=1).view(np.int64)[:, 0]
         band = np.zeros((len(some), REGISTERS // ROWS), np.uint64) + np.arange(REGISTERS // ROWS, dtype=np.uint64)
         for k in range(ROWS):
             band = mix(band ^ mix(level[:, k::ROWS].astype(np.uint64), 31 + k), k)
@@ -71,7 +70,7 @@ def _sketch(documents: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
             bands[i], levels[i] = b, own.tobytes()
     return pa.RecordBatch.from_pydict({
         "doc_id": documents["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-        "key_1": keys[:, 0], "key_2": keys[:, 1], "bits_1": bits[:, 0], "bits_2": bits[:, 1],
+        "key_1": keys[:, 0], "key_2": keys[:, 1],
         "levels": pa.array(levels, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
@@ -113,6 +112,59 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
     return pairs.select("a", "b", "levels_a", "levels_b", "size_a", "size_b").mapInArrow(check, f"a {kind}, b {kind}")
 
 
+def _compare(rows: pa.Table, sets_of: Sets, percent: int) -> pa.Table:
+    """Links between the components within each pair of blocks."""
+    sets, bounds = sets_of(rows["text"].combine_chunks())
+    levels = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    sizes = np.diff(bounds)
+    component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+    block = rows["block"].to_numpy()
+    groups: dict[tuple, list[int]] = {}
+    for i, key in enumerate(zip(*(rows[c].to_pylist() for c in ("cluster", "one", "two")))):
+        groups.setdefault(key, []).append(i)
+    # At the threshold, fewer equal registers than this are five standard deviations away.
+    least = REGISTERS * percent / 100 - 5 * (REGISTERS * percent / 100 * (1 - percent / 100)) ** 0.5
+    found = []
+    for (_, one, two), own in groups.items():
+        own = np.array(own)
+        left, right = own[block[own] == one], own[block[own] == two]
+        for k, a in enumerate(left.tolist()):
+            b = right[k + 1:] if one == two else right
+            b = b[(component[b] != component[a]) & (100 * np.minimum(sizes[b], sizes[a]) >= percent * np.maximum(sizes[b], sizes[a]))]
+            b = b[(levels[b] == levels[a]).sum(axis=1) >= least]
+            if len(b):
+                b = b[may_reach(np.broadcast_to(levels[a], (len(b), REGISTERS)), levels[b], np.full(len(b), sizes[a]), sizes[b], percent / 100)]
+            x = sets[bounds[a]:bounds[a + 1]]
+            for i in b.tolist():
+                shared = int(is_among(sets[bounds[i]:bounds[i + 1]], x).sum())
+                if 100 * shared >= percent * (sizes[a] + sizes[i] - shared):
+                    found.append((a, i))
+    a, b = (pa.array([f[k] for f in found], pa.int64()) for k in (0, 1))
+    return pa.table({"a": rows["node"].take(a), "b": rows["node"].take(b)})
+
+
+def _across(mixed: DataFrame, nodes: DataFrame, documents: DataFrame, sets_of: Sets, percent: int) -> DataFrame:
+    """Links between documents of different components that bands hold together.
+
+    Documents connected by such bands form a cluster.  It is cut into blocks
+    of about 512 documents, and every two blocks meet in one task, which
+    returns links only: rows grow with the documents times the blocks, and no
+    pair is written down that isn't a link.
+    """
+    links = mixed.select(F.col("low").alias("a"), F.col("node").alias("b"))
+    clusters = components(links).select("node", F.col("component").alias("cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / 512).cast("int").alias("blocks"))
+    blocked = (mixed.select("node", "component").distinct().join(clusters, "node").join(sizes, "cluster")
+               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    met = blocked.select("cluster", "node", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = met.select("cluster", "node", "component", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    groups = mixed.count() // 1024 + 1
+    kind = mixed.schema["node"].dataType.simpleString()
+    return (met.join(nodes.select("node", "levels"), "node").join(documents.withColumnRenamed("doc_id", "node"), "node")
+            .withColumn("group", F.pmod(F.xxhash64("cluster", "one", "two"), F.lit(groups)))
+            .groupBy("group").applyInArrow(lambda t: _compare(t, sets_of, percent), f"a {kind}, b {kind}"))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
 
@@ -131,7 +183,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     id_kind = documents.schema["doc_id"].dataType.simpleString()
     sketches = written(documents.mapInArrow(
         lambda batches: (_sketch(b, shingle_words) for b in batches if b.num_rows),
-        f"doc_id {id_kind}, n_shingles long, key_1 long, key_2 long, bits_1 long, bits_2 long, "
+        f"doc_id {id_kind}, n_shingles long, key_1 long, key_2 long, "
         "levels binary, bands array<long>"), "sketches")
     some = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = some.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("node"))
@@ -139,30 +191,20 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     nodes = nodes.withColumnRenamed("doc_id", "node")
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    lowest = banded.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    members = written(banded.join(lowest.select("band", "low"), "band"), "bands")
-    near = members.where("low <> node").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+    pivots = F.array(F.min("node"), *(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(1, PIVOTS)))
+    chosen = banded.groupBy("band").agg(pivots.alias("pivots"), F.count("*").alias("n")).where("n > 1")
+    members = written(banded.join(chosen, "band"), "bands")
+    near = members.select(F.explode("pivots").alias("pivot"), "node").where("pivot <> node").select(
+        F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
     links = written(similar_pairs(_likely(near, nodes, percent / 100), documents, sets, percent), "links")
     grouped = components(links)
 
     # Bands that still hold several components: compare across them.
-    labelled = members.select("band", "node").join(grouped, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
+    labelled = members.where("n > 2").select("band", "pivots", "node").join(grouped, "node", "left").select(
+        "band", F.col("pivots")[0].alias("low"), "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    labelled = labelled.join(mixed.select("band"), "band", "left_semi").join(
-        nodes.select("node", "n_shingles", "bits_1", "bits_2"), "node")
-    one, two = (labelled.select("band", *(F.col(c).alias(f"{c}_{s}") for c in labelled.columns if c != "band"))
-                for s in "ab")
-    # Of 128 random bits of the minima, similar sets differ in about (1 - similarity) / 2.
-    apart = (1 - percent / 100) / 2
-    most = int(REGISTERS * apart + 6 * (REGISTERS * apart * (1 - apart)) ** 0.5) + 1
-    across = one.join(two, "band").where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-        & (F.bit_count(F.col("bits_1_a").bitwiseXOR(F.col("bits_1_b")))
-           + F.bit_count(F.col("bits_2_a").bitwiseXOR(F.col("bits_2_b"))) <= most))
-    across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
-    more = written(similar_pairs(_likely(across, nodes, percent / 100), documents, sets, percent), "links")
+    mixed = written(labelled.join(mixed.select("band"), "band", "left_semi").select("low", "node", "component").distinct(), "mixed")
+    more = written(_across(mixed, nodes, documents, sets, percent), "links")
     if not more.isEmpty():
         grouped = components(links.union(more))
 
