@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborpulse.llm.tables import written
+from laborpulse.llm.tables import Scratch
 
 
 def _stars(links: DataFrame, large: bool) -> DataFrame:
@@ -27,15 +27,15 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) for each node of ``links`` (a, b); a component is named by its smallest node.
 
     Links of a node to itself and repeated links change nothing.  Nodes
     without links don't appear.
     """
-    links = written(links.where("a <> b").distinct(), "links")
+    links = scratch.written(links.where("a <> b").distinct(), "links")
     while True:
-        moved = written(_stars(_stars(links, True), False), "links")
+        moved = scratch.written(_stars(_stars(links, True), False), "links")
         # One star for each component is left as it is by both steps.
         changed = moved.join(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
                              ["a", "b"], "left_anti")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from laborpulse.llm.pairs import similar_pairs
 from laborpulse.llm.shingles import shingle_sets
-from laborpulse.llm.tables import written
+from laborpulse.llm.tables import Scratch, written
 from laborpulse.llm.words import mix, small_slices, span_fingerprints, text_bytes, word_spans, words_of
 
 #: Words are counted in a table of fixed size; words that share a slot count as equally frequent.
@@ -161,19 +161,23 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 5)
     ignored; an empty table gives an empty result.
     """
     documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    with Scratch(documents.sparkSession) as scratch:
+        return written(_later_lines(documents, percent, min_words, scratch), "repeated-lines")
+
+
+def _later_lines(documents: DataFrame, percent: int, min_words: int, scratch: Scratch) -> DataFrame:
     levels = _word_levels(documents)
 
     def describe(batches):
         for part in small_slices(batches):
             yield _describe(part, levels, percent, min_words)
 
-    lines = written(documents.mapInArrow(
+    lines = scratch.written(documents.mapInArrow(
         describe, "key_1 long, key_2 long, doc_id long, line int, size int, bits long, prefix array<long>"), "lines")
-    place = F.struct("doc_id", "line")
-    firsts = lines.groupBy("key_1", "key_2").agg(F.min(place).alias("first")).select("key_1", "key_2", "first.*")
-    sets = written(lines.join(firsts, ["key_1", "key_2", "doc_id", "line"], "left_semi").dropDuplicates(["doc_id", "line"])
-                   .drop("key_1", "key_2"), "sets")
-    copies = lines.join(firsts, ["key_1", "key_2", "doc_id", "line"], "left_anti").select("doc_id", "line")
+    # Of equal sets the earliest line stands for all; a struct's minimum is that of its first fields.
+    first = F.min(F.struct("doc_id", "line", "size", "bits", "prefix")).alias("first")
+    sets = scratch.written(lines.groupBy("key_1", "key_2").agg(first).select("first.*"), "sets")
+    copies = lines.select("doc_id", "line").join(sets.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
     shelves = sets.count() // SHELF_LINES + 1
     texts = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).select(
         _line_id("doc_id", "line").alias("doc_id"), "text")
@@ -181,10 +185,10 @@ def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 5)
 
     def similar(sets: DataFrame, tries: int | None) -> tuple[DataFrame, DataFrame]:
         packed = sets.mapInArrow(lambda batches: _post(batches, shelves), "shelf long, " + ", ".join(f"{c} binary" for c in _POSTING))
-        found = written(packed.groupBy("shelf").applyInArrow(
+        found = scratch.written(packed.groupBy("shelf").applyInArrow(
             lambda t: _match(t, percent, tries), "doc_a long, line_a int, doc_b long, line_b int, more boolean"), "candidates")
         pairs = found.select(_line_id("doc_a", "line_a").alias("a"), _line_id("doc_b", "line_b").alias("b")).distinct()
-        links = written(similar_pairs(pairs, texts, words, percent), "links")
+        links = scratch.written(similar_pairs(pairs, texts, words, percent, scratch), "links")
         later = links.select(F.split("b", ":").alias("b")).select(
             F.col("b")[0].cast("long").alias("doc_id"), F.col("b")[1].cast("int").alias("line")).distinct()
         left = found.where("more").select(F.col("doc_b").alias("doc_id"), F.col("line_b").alias("line")).distinct()
@@ -214,8 +218,8 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: in
     A document of which no word is left is a copy of earlier lines and goes.
     """
     gone = repeated_lines(documents, percent, min_words).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
-    rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else F.col(f"`{c}`")
-               for c in documents.columns]
-    return (documents.join(gone, F.col("doc_id") == F.col("_doc"), "left").select(*columns, "_gone")
-            .where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_gone"))
+    kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    rows = documents.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("_doc"), "left")
+    rows = rows.select("row", "_gone", F.when(F.col("_gone").isNull(), F.col("row.text")).otherwise(kept).alias("_text"))
+    return (rows.where(F.col("_gone").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
+            .select(*(F.col("_text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns)))

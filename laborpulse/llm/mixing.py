@@ -83,13 +83,16 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFra
     the order of finish times.  Null texts take no room and stay.  Rows that
     repeat a ``doc_id``, null included, queue separately.
     """
-    copies = Window.partitionBy("doc_id").orderBy(F.xxhash64("source", "text"))
-    numbered = documents.withColumn("_copy", F.row_number().over(copies))
-    taken = _queued(numbered.select("doc_id", "_copy", "source", word_count(F.col("text")).alias("_size")), weights)
+    # Rows with equal keys are told apart by number, so a null id has a key too.
+    copies = F.row_number().over(Window.partitionBy("_key").orderBy("_order")).alias("_copy")
+    keys = [F.xxhash64("doc_id").alias("_key"), F.xxhash64("source", "text").alias("_order")]
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("_size"), *keys)
+    taken = _queued(sized.select("doc_id", "source", "_size", "_key", copies), weights)
     finish = F.transform(F.sequence(F.lit(0), _repeats() - 1), lambda k: (
         F.col("_source_size") * k + F.col("_sent")) / F.greatest("_target", F.lit(1.0)))
     times = taken.where(_repeats() > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("_copy").alias("_number"), F.explode(finish).alias("_time"))
-    return (numbered.join(times, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_copy") == F.col("_number")))
-            .repartitionByRange("_time", "doc_id").sortWithinPartitions("_time", "doc_id")
-            .select(*(f"`{c}`" for c in documents.columns)))
+        F.col("_key").alias("_doc"), F.col("_copy").alias("_number"), F.explode(finish).alias("_time"))
+    # Texts are dealt out by key once, for the numbering and the join.
+    return (documents.select(F.struct("*").alias("row"), *keys).select("row", "_key", copies)
+            .join(times, (F.col("_key") == F.col("_doc")) & (F.col("_copy") - F.col("_number") == 0))
+            .repartitionByRange("_time", "_key").sortWithinPartitions("_time", "_key").select("row.*"))

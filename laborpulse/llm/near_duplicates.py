@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from laborpulse.llm.components import components
 from laborpulse.llm.pairs import Sets, similar_pairs
 from laborpulse.llm.shingles import shingle_sets
-from laborpulse.llm.tables import written
+from laborpulse.llm.tables import Scratch, written
 from laborpulse.llm.words import is_among, mix
 
 REGISTERS, ROWS = 128, 4
@@ -143,7 +143,7 @@ def _compare(rows: pa.Table, sets_of: Sets, percent: int) -> pa.Table:
     return pa.table({"a": rows["node"].take(a), "b": rows["node"].take(b)})
 
 
-def _across(mixed: DataFrame, nodes: DataFrame, documents: DataFrame, sets_of: Sets, percent: int) -> DataFrame:
+def _across(mixed: DataFrame, nodes: DataFrame, documents: DataFrame, sets_of: Sets, percent: int, scratch: Scratch) -> DataFrame:
     """Links between documents of different components that bands hold together.
 
     Documents connected by such bands form a cluster.  It is cut into blocks
@@ -152,7 +152,7 @@ def _across(mixed: DataFrame, nodes: DataFrame, documents: DataFrame, sets_of: S
     pair is written down that isn't a link.
     """
     links = mixed.select(F.col("low").alias("a"), F.col("node").alias("b"))
-    clusters = components(links).select("node", F.col("component").alias("cluster"))
+    clusters = components(links, scratch).select("node", F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / 512).cast("int").alias("blocks"))
     blocked = (mixed.select("node", "component").distinct().join(clusters, "node").join(sizes, "cluster")
                .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
@@ -165,23 +165,10 @@ def _across(mixed: DataFrame, nodes: DataFrame, documents: DataFrame, sets_of: S
             .groupBy("group").applyInArrow(lambda t: _compare(t, sets_of, percent), f"a {kind}, b {kind}"))
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """Group documents whose shingle sets are similar, directly or through others.
-
-    Two documents are linked if 100 * shared shingles >= ``percent`` * all
-    shingles of both.  A-Z count as a-z.  Returns one row per input row:
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that
-    links lead to) and ``kept`` (whether it is that document).
-
-    Documents without words, null texts included, are linked with nothing.
-    Rows with a null ``doc_id`` are linked with nothing and kept.  Rows that
-    repeat a ``doc_id`` share its component.  Further columns are ignored; an
-    empty table gives an empty result.
-    """
-    documents = documents.select("doc_id", "text")
+def _grouped(documents: DataFrame, percent: int, shingle_words: int, scratch: Scratch) -> DataFrame:
     sets = partial(shingle_sets, size=shingle_words)
     id_kind = documents.schema["doc_id"].dataType.simpleString()
-    sketches = written(documents.mapInArrow(
+    sketches = scratch.written(documents.mapInArrow(
         lambda batches: (_sketch(b, shingle_words) for b in batches if b.num_rows),
         f"doc_id {id_kind}, n_shingles long, key_1 long, key_2 long, "
         "levels binary, bands array<long>"), "sketches")
@@ -193,20 +180,20 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     banded = nodes.select("node", F.explode("bands").alias("band"))
     pivots = F.array(F.min("node"), *(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(1, PIVOTS)))
     chosen = banded.groupBy("band").agg(pivots.alias("pivots"), F.count("*").alias("n")).where("n > 1")
-    members = written(banded.join(chosen, "band"), "bands")
+    members = scratch.written(banded.join(chosen, "band"), "bands")
     near = members.select(F.explode("pivots").alias("pivot"), "node").where("pivot <> node").select(
         F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
-    links = written(similar_pairs(_likely(near, nodes, percent / 100), documents, sets, percent), "links")
-    grouped = components(links)
+    links = scratch.written(similar_pairs(_likely(near, nodes, percent / 100), documents, sets, percent, scratch), "links")
+    grouped = components(links, scratch)
 
     # Bands that still hold several components: compare across them.
     labelled = members.where("n > 2").select("band", "pivots", "node").join(grouped, "node", "left").select(
         "band", F.col("pivots")[0].alias("low"), "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    mixed = written(labelled.join(mixed.select("band"), "band", "left_semi").select("low", "node", "component").distinct(), "mixed")
-    more = written(_across(mixed, nodes, documents, sets, percent), "links")
+    mixed = scratch.written(labelled.join(mixed.select("band"), "band", "left_semi").select("low", "node", "component").distinct(), "mixed")
+    more = scratch.written(_across(mixed, nodes, documents, sets, percent, scratch), "links")
     if not more.isEmpty():
-        grouped = components(links.union(more))
+        grouped = components(links.union(more), scratch)
 
     named = firsts.join(grouped, "node", "left").select("key_1", "key_2", F.coalesce("component", "node").alias("component"))
     found = (some.join(named, ["key_1", "key_2"])
@@ -214,3 +201,20 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     alone = sketches.where("n_shingles = 0 OR doc_id IS NULL").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """Group documents whose shingle sets are similar, directly or through others.
+
+    Two documents are linked if 100 * shared shingles >= ``percent`` * all
+    shingles of both.  A-Z count as a-z.  Returns one row per input row:
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that
+    links lead to) and ``kept`` (whether it is that document).
+
+    Documents without words, null texts included, are linked with nothing.
+    Rows with a null ``doc_id`` are linked with nothing and kept.  Rows that
+    repeat a ``doc_id`` share its component.  Further columns are ignored; an
+    empty table gives an empty result.
+    """
+    with Scratch(documents.sparkSession) as scratch:
+        return written(_grouped(documents.select("doc_id", "text"), percent, shingle_words, scratch), "near-duplicates")

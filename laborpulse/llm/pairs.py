@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborpulse.llm.tables import written
+from laborpulse.llm.tables import Scratch
 from laborpulse.llm.words import sorted_unique
 
 Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -30,7 +30,7 @@ def _verify(rows: pa.Table, sets_of: Sets, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in out], kind), "b": pa.array([b for _, b in out], kind)})
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, sets_of: Sets, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, sets_of: Sets, percent: int, scratch: Scratch) -> DataFrame:
     """Those of the distinct pairs (a, b) whose sets share ``percent`` of their union.
 
     ``texts`` (doc_id, text) holds the texts of all a and b, and ``sets_of``
@@ -38,7 +38,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sets_of: Sets, percent: in
     a.  An a with many partners is dealt out in parts of about 256, each with
     the text of a.
     """
-    pairs = written(pairs, "pairs")
+    pairs = scratch.written(pairs, "pairs")
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / 256).alias("parts"))
     dealt = (pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
              .union(parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
