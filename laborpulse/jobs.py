@@ -7,19 +7,18 @@ caller decides whether to show, collect or write it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborpulse.operators.learning import classify_status, impute_income
 from laborpulse.operators.lookups import attach_names
 from laborpulse.operators.versions import latest_versions
-from laborpulse.plans import building_blocks, cohorts, curation, decoding, income, reports, research, tables, waves
+from laborpulse.plans import building_blocks, cohorts, curation, decoding, income, population, reports, research, tables, waves
 from laborpulse.schema import SELECTED_PROVINCE_CODES
 from laborpulse.session import new_work_dir
 from laborpulse.sources import lines, read_cantons, read_months, read_provinces, read_survey, read_survey_lines
 from laborpulse.sources.curated import CuratedTable
+from laborpulse.sources.tables import read_table, table_path
 from laborpulse.streaming.deliveries import start_delivery_stream
 
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,10 +245,11 @@ def canton_province_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.canton_province_mismatch(_survey(spark, data_dir))
 
 
-def curate_decoded_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries, with names beside codes, into a new curated table
-    partitioned by wave (under the shared work folder) and return it."""
-    root = f"{new_work_dir(spark, 'curate_decoded_survey')}/table"
+def curate_decoded_survey(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the deliveries, with names beside codes, into the curated table
+    at ``table_root``, partitioned by wave (by default a new one under the
+    shared work folder), and return it."""
+    root = table_root or f"{new_work_dir(spark, 'curate_decoded_survey')}/table"
     merge_decoded_deliveries(spark, root, _survey(spark, data_dir), read_provinces(spark, data_dir),
                              read_cantons(spark, data_dir), read_months(spark, data_dir))
     return _read_curated(spark, root, lambda: decoding.curate_decoded_survey(
@@ -305,12 +305,17 @@ def gender_income_gap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.gender_income_gap_by_year(_survey(spark, data_dir))
 
 
+def rake_weights_to_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.rake_to_population(_survey(spark, data_dir), read_table(spark, data_dir, "population_margins"))
+
+
 # Curated tables.
 
-def upsert_survey_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries into a new curated latest-version table (under
-    the shared work folder) and return it."""
-    root = f"{new_work_dir(spark, 'upsert_survey_records')}/table"
+def upsert_survey_records(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the deliveries into the curated latest-version table at
+    ``table_root`` (by default a new one under the shared work folder) and
+    return it."""
+    root = table_root or f"{new_work_dir(spark, 'upsert_survey_records')}/table"
     survey = _survey(spark, data_dir)
     merge_deliveries(spark, root, survey)
     return _read_curated(spark, root, lambda: survey.schema)
@@ -348,10 +353,11 @@ def infer_survey_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine table (failing lines with their text) and return
-    its rows without the text."""
-    _, quarantined = _ingest(spark, data_dir, "quarantine_survey_lines")
-    return spark.read.parquet(quarantined).drop("line")
+    """Write the quarantine table (failing lines with their text) and the
+    number of failing lines per file; return the table's rows without the text."""
+    work = new_work_dir(spark, "quarantine_survey_lines")
+    lines.quarantine_lines(read_survey_lines(spark, data_dir), f"{work}/quarantine", f"{work}/failures_per_file")
+    return spark.read.parquet(f"{work}/quarantine").drop("line")
 
 
 # Curated tables kept on shared storage.
@@ -382,7 +388,7 @@ def _run_delivery_stream(spark: SparkSession, data_dir: str, purpose: str,
                          with_counts: bool) -> tuple[str, DataFrame]:
     survey = read_survey(spark, data_dir)
     work = new_work_dir(spark, purpose)
-    source = survey.inputFiles()[0] if len(survey.inputFiles()) == 1 else os.path.dirname(survey.inputFiles()[0])
+    source = table_path(spark, data_dir, "survey_records")
     query = start_delivery_stream(
         spark, source, survey.schema, f"{work}/table", f"{work}/checkpoint",
         counts_root=f"{work}/counts" if with_counts else None, name=purpose)

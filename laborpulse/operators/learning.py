@@ -60,12 +60,13 @@ def _as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def classify_status(records: DataFrame, holdout: Column, seed: int = 17,
-                    num_trees: int = 10, max_depth: int = 8) -> DataFrame:
+                    num_trees: int = 10, max_depth: int = 8, row_share: float = 1.0) -> DataFrame:
     """Predict employment status for the records where ``holdout`` is true.
 
     A random forest is trained on the other records, using every field but
     the status itself, the id and the delivery columns.  Returns ``id`` and
-    ``predicted_status``, always one of the statuses seen in training.
+    ``predicted_status``, always one of the statuses seen in training.  Each
+    tree draws ``row_share`` of the training rows, by default as many as there are.
     """
     data, numeric = _numeric_features(_as_text(records, STATUS_CATEGORIES), STATUS_NUMBERS)
     data = data.withColumn("_holdout", F.coalesce(holdout, F.lit(False)))
@@ -81,12 +82,13 @@ def classify_status(records: DataFrame, holdout: Column, seed: int = 17,
     assembler = VectorAssembler(
         inputCols=[f"_{c}_idx" for c in STATUS_CATEGORIES] + numeric, outputCol="_features",
         handleInvalid="keep")
-    # Each tree sees half of the training rows: the usual bagging fraction,
-    # and half the work per tree.
+    indexers = Pipeline(stages=_indexers(STATUS_CATEGORIES)).fit(train)
+    # A split needs a bin for every category, unseen ones included.
+    bins = max(32, 1 + max(len(labels) for labels in indexers.stages[0].labelsArray))
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                                    numTrees=num_trees, maxDepth=max_depth, maxBins=32,
-                                    subsamplingRate=0.5, seed=seed)
-    model = Pipeline(stages=[*_indexers(STATUS_CATEGORIES), assembler, forest]).fit(label.transform(train))
+                                    numTrees=num_trees, maxDepth=max_depth, maxBins=bins,
+                                    subsamplingRate=row_share, seed=seed)
+    model = Pipeline(stages=[indexers, assembler, forest]).fit(label.transform(train))
     # The model is fitted; predictions re-read the rows they need.
     data.unpersist()
     scored = model.transform(test)

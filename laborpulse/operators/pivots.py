@@ -80,14 +80,30 @@ def crosstab(df: DataFrame, row: str, column: str, buckets: Sequence[Bucket],
     return pivot_table(keyed, key, column, buckets, "count_zero", other=other, order=order)
 
 
+def distinct_names(df: DataFrame) -> DataFrame:
+    """Number columns whose names repeat when case is ignored, as Spark and most stores do."""
+    names: list[str] = []
+    used: set[str] = set()
+    for name in df.columns:
+        new, k = name, 1
+        while new.lower() in used:
+            k += 1
+            new = f"{name}_{k}"
+        used.add(new.lower())
+        names.append(new)
+    return df.toDF(*names)
+
+
 def spark_pivot(df: DataFrame, rows: str | Sequence[str], column: str,
                 aggregate: Column, values: Sequence | None = None) -> DataFrame:
     """Spark's own pivot: one column per value of ``column``.
 
     Without ``values`` Spark first runs a job to discover them (capped by
-    ``spark.sql.pivotMaxValues``); pass them when they are known.
+    ``spark.sql.pivotMaxValues``); pass them when they are known.  Each
+    spelling of a value has its own column: where names differ in case only,
+    the later ones get a number, so that the table can be saved.
     """
     keys = [rows] if isinstance(rows, str) else list(rows)
     grouped = df.groupBy(*keys)
     pivoted = grouped.pivot(column, list(values)) if values is not None else grouped.pivot(column)
-    return pivoted.agg(aggregate)
+    return distinct_names(pivoted.agg(aggregate))

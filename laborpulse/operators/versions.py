@@ -9,8 +9,6 @@ deliveries is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +51,3 @@ def revisions(df: DataFrame, key: str = "id", order: str = "received_at",
         F.col(f"_last.{order}").alias("last_received"),
         (~F.col(f"_first.{value}").eqNullSafe(F.col(f"_last.{value}"))).alias("income_changed"),
     )
-
-
-def columns_except(df: DataFrame, drop: Sequence[str]) -> list[str]:
-    return [c for c in df.columns if c not in set(drop)]

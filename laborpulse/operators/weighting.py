@@ -18,11 +18,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborpulse.operators.lookups import sized_broadcast
+from laborpulse.session import checkpoint_root
 
 # Category text standing for NULL in a raking dimension.
 NULL_CATEGORY = "<null>"
@@ -41,7 +41,7 @@ def _fit(dimensions: Sequence[str], max_iter: int, tol: float):
     """
     def fit(cells: pd.DataFrame, margins: pd.DataFrame) -> pd.DataFrame:
         if cells.empty:
-            return cells.assign(factor=pd.Series(dtype="float64"), iterations=pd.Series(dtype="int32"))
+            return cells.assign(factor=pd.Series(dtype="float64"), gap=pd.Series(dtype="float64"))
         base = cells["weight"].to_numpy(dtype="float64")
         codes, targets = [], []
         total = None
@@ -62,8 +62,7 @@ def _fit(dimensions: Sequence[str], max_iter: int, tol: float):
             codes.append(code)
             targets.append(wanted)
         factor = np.ones(len(cells))
-        done = 0
-        for it in range(1, max_iter + 1):
+        for _ in range(max_iter):
             change = 0.0
             for code, wanted in zip(codes, targets):
                 current = np.bincount(code, weights=base * factor, minlength=len(wanted))
@@ -71,17 +70,18 @@ def _fit(dimensions: Sequence[str], max_iter: int, tol: float):
                     ratio = np.where(current > 0, wanted / current, 1.0)
                 change = max(change, float(np.max(np.abs(ratio - 1.0))))
                 factor = factor * ratio[code]
-            done = it
             if change < tol:
                 break
-        return cells.assign(factor=factor, iterations=done)
+        gap = max(float(np.max(np.abs(np.bincount(code, weights=base * factor, minlength=len(wanted)) - wanted)
+                               / np.maximum(wanted, 1e-12))) for code, wanted in zip(codes, targets))
+        return cells.assign(factor=factor, gap=gap)
 
     return fit
 
 
 def rake_weights(records: DataFrame, weight: str, dimensions: Sequence[str], margins: DataFrame,
-                 group: Sequence[str] = (), max_iter: int = 50, tol: float = 1e-8,
-                 output: str = "raked_weight") -> DataFrame:
+                 group: Sequence[str] = (), max_iter: int = 1000, tol: float = 1e-8,
+                 output: str = "raked_weight", gap: str | None = None) -> DataFrame:
     """Add ``output``: ``weight`` rescaled to match ``margins``.
 
     ``margins`` has the ``group`` columns plus ``dimension`` (one of
@@ -90,6 +90,9 @@ def rake_weights(records: DataFrame, weight: str, dimensions: Sequence[str], mar
     target keep their weighted total; the other targets of a dimension are
     scaled so every dimension adds up to the same total.  Rows with a NULL
     weight get a NULL result.
+
+    Margins that contradict each other can't all be met.  ``gap`` names a
+    column for the largest relative miss among the margins of the row's group.
     """
     group = list(group)
     dims = list(dimensions)
@@ -113,15 +116,16 @@ def rake_weights(records: DataFrame, weight: str, dimensions: Sequence[str], mar
                              F.col("target").cast("double").alias("target"))
     cells = cells.select(*[F.col(c).alias(c) for c in cells.columns])
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in cells.schema.fields]
-    schema = ", ".join(fields + ["factor double", "iterations int"])
+    schema = ", ".join(fields + ["factor double", "gap double"])
     fitted = (cells.groupBy(*group).cogroup(margins.groupBy(*group))
               .applyInPandas(_fit(dims, max_iter, tol), schema))
     # One row per cell: bounded by groups x categories, checked before the
-    # broadcast.  Kept so the size check and the join share one fit.
-    factors = fitted.select(*group, *[F.col(d).alias(f"_rk_{d}") for d in dims], "factor").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    # broadcast.  Stored so the size check and the join share one fit.
+    checkpoint_root(records.sparkSession)
+    factors = fitted.select(*group, *[F.col(d).alias(f"_rk_{d}") for d in dims], "factor", "gap").checkpoint()
     factors = sized_broadcast(factors)
     joined = keyed.join(factors, [keyed[c].eqNullSafe(factors[c]) for c in group + cat_cols], "left")
     return joined.select(
         *[keyed[c] for c in records.columns],
-        (keyed[weight] * F.coalesce(factors["factor"], F.lit(1.0))).alias(output))
+        (keyed[weight] * F.coalesce(factors["factor"], F.lit(1.0))).alias(output),
+        *([factors["gap"].alias(gap)] if gap else []))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from laborpulse.functions.columns import percent, round_half_up
 from laborpulse.operators.frequencies import ranking
 from laborpulse.operators.lookups import sized_broadcast
-from laborpulse.operators.pivots import spark_pivot
+from laborpulse.operators.pivots import distinct_names, spark_pivot
 from laborpulse.plans.sqltext import in_list, quote, temp_views
 from laborpulse.plans.research import NAMED_SQL
 from laborpulse.schema import (
@@ -102,7 +102,7 @@ JOIN_LOOKUP_SQL = "SELECT s.*, p.* FROM survey_records s JOIN provinces p ON s.p
 
 def count_rows(survey: DataFrame) -> DataFrame:
     """Size of the adequate cohort as a one-row table; 0 when empty."""
-    return survey.agg(F.count_if(F.col(STATUS) == ADEQUATE).alias("count"))
+    return survey.where(F.col(STATUS) == ADEQUATE).agg(F.count(F.lit(1)).alias("count"))
 
 
 COUNT_ROWS_SQL = (f"SELECT count(*) FILTER (WHERE condicion_actividad = {quote(ADEQUATE)}) AS count "
@@ -139,7 +139,7 @@ SHARE_ACROSS_COHORTS_SQL = (
 def crosstab(survey: DataFrame) -> DataFrame:
     """Spark's own two-way table of status by gender, columns from the data,
     sorted by its key."""
-    return survey.stat.crosstab(STATUS, "genero").orderBy(f"{STATUS}_genero")
+    return distinct_names(survey.stat.crosstab(STATUS, "genero")).orderBy(f"{STATUS}_genero")
 
 
 def pivot_count(survey: DataFrame) -> DataFrame:

@@ -186,7 +186,7 @@ GROUP BY 1 ORDER BY count DESC, nombreprov
 
 def minors_count(named: DataFrame, age: int = ADULT_AGE) -> DataFrame:
     """Rows of people under ``age`` (known provinces); 0 if none."""
-    return named.agg(F.count_if(F.col("edad") < age).alias("count"))
+    return named.where(F.col("edad") < age).agg(F.count(F.lit(1)).alias("count"))
 
 
 MINORS_COUNT_SQL = f"""

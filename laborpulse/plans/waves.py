@@ -19,10 +19,12 @@ STATUS = "condicion_actividad"
 
 def wave_coverage(survey: DataFrame, months: DataFrame) -> DataFrame:
     """Per (anio, mes): rows, distinct records, provinces reported, month name."""
-    counts = survey.groupBy("anio", "mes").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("id").alias("records"),
-        F.count_distinct("provincia").alias("provinces"))
+    # Rows are first reduced to one per record; its provinces are few, and so are a wave's.
+    records = survey.groupBy("anio", "mes", "id").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("provincia").alias("seen"))
+    counts = records.groupBy("anio", "mes").agg(
+        F.sum("n").alias("rows"), F.count("id").alias("records"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("seen")))).cast("long").alias("provinces"))
     lk = sized_broadcast(months)
     joined = counts.join(lk, counts["mes"] == lk["idmes"], "left")
     return joined.select(counts["anio"], counts["mes"], lk["nombreMes"],

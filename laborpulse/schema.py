@@ -38,7 +38,6 @@ SURVEY_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in SURVEY_FIELD
 
 # Delivered rows also carry where and when they arrived.
 DELIVERY_COLUMNS: list[str] = ["source_file", "received_at"]
-RECORD_COLUMNS: list[str] = SURVEY_COLUMNS + DELIVERY_COLUMNS
 
 # Employment status labels (condicion_actividad).
 ADEQUATE = "1 - Empleo Adecuado/Pleno"

@@ -32,19 +32,21 @@ from pyspark.sql import functions as F
 from laborpulse.operators.versions import latest_versions
 
 WAVE = ["anio", "mes"]
-# Aim for data files of about this size when rewriting a wave.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Rows that one task writes when a wave is rewritten (some 200 MB of Parquet).
+ROWS_PER_WRITER = 4_000_000
 
 
 class CuratedTable:
     """A wave-partitioned latest-version table at ``root`` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_wave: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, files_per_wave: int | None = None,
+                 rows_per_writer: int = ROWS_PER_WRITER):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Writers per rewritten wave; by default sized from the wave's data
-        # so that no single task writes a whole month of a large survey.
+        # Writers per rewritten wave; by default as many as its rows need, so
+        # that no single task writes a whole month of a large survey.
         self.files_per_wave = files_per_wave
+        self.rows_per_writer = rows_per_writer
         self._jvm_fs = None
 
     # File-system access goes through Hadoop, so any shared storage works.
@@ -95,17 +97,18 @@ class CuratedTable:
             names = names[snapshots[-1]:]
         return [json.loads(self._read_text(f"{self.root}/_commits/{n}")) for n in names]
 
-    def committed_batches(self) -> set[str]:
-        commits = self.commits()
+    def committed_batches(self, commits: list[dict] | None = None) -> set[str]:
+        commits = self.commits() if commits is None else commits
         done = set(commits[0].get("batches", [])) if commits and commits[0].get("snapshot") else set()
         return done | {c["batch"] for c in commits if c.get("batch")}
 
     def waves_of_batch(self, batch: str) -> list[tuple]:
-        """The waves a committed batch rewrote."""
-        for c in self.commits():
+        """The waves a committed batch rewrote; all waves if a snapshot has replaced its marker."""
+        commits = self.commits()
+        for c in commits:
             if c.get("batch") == batch:
                 return [tuple(w) for w in c["waves"]]
-        return []
+        return list(self._live(commits)) if batch in self.committed_batches(commits) else []
 
     @staticmethod
     def _live(commits: list[dict]) -> dict[tuple, str]:
@@ -116,14 +119,14 @@ class CuratedTable:
                 live[(y, m)] = c["token"]
         return live
 
-    def read(self) -> DataFrame | None:
+    def read(self, commits: list[dict] | None = None) -> DataFrame | None:
         """The current table, or None before the first merge.
 
         Only the folders of live tokens are listed, and a filter on the
         partition columns prunes waves a later commit replaced, so no data
         file outside the current content is opened.
         """
-        commits = self.commits()
+        commits = self.commits() if commits is None else commits
         live = self._live(commits)
         if not live:
             return None
@@ -137,41 +140,25 @@ class CuratedTable:
         return (df.where(wave_key.isin(keys))
                 .select(*[F.col(c).cast("int").alias(c) if c in WAVE else F.col(c) for c in columns]))
 
-    def _wave_path(self, token: str, wave: tuple) -> str:
-        y, m = wave
-        ys = "__HIVE_DEFAULT_PARTITION__" if y is None else str(y)
-        ms = "__HIVE_DEFAULT_PARTITION__" if m is None else str(m)
-        return f"{self.root}/data/token={token}/anio={ys}/mes={ms}"
-
-    def wave_bytes(self) -> dict[tuple, int]:
-        """Stored bytes of each live wave, from file-system metadata only."""
-        sizes = {}
-        for wave, token in self._live(self.commits()).items():
-            path = self._jpath(self._wave_path(token, wave))
-            if self._fs().exists(path):
-                sizes[wave] = int(self._fs().getContentSummary(path).getLength())
-        return sizes
-
     def replace_waves(self, content: DataFrame, waves: list[tuple], batch: str | None = None,
                       spread: str | None = "id", snapshot: dict | None = None,
-                      wave_bytes: dict[tuple, int] | None = None) -> None:
+                      wave_rows: dict[tuple, int] | None = None) -> None:
         """Make ``content`` the whole content of ``waves``, in one commit.
 
         ``content`` must only hold rows of those waves.  Each wave is spread
-        over writers by the hash of ``spread``, as many as its expected size
-        (``wave_bytes``) needs for files of about ``TARGET_FILE_BYTES``, so a
-        wave holding a large share of the data is written by many tasks and
-        a small one by one.
+        over writers by the hash of ``spread``, as many as its rows
+        (``wave_rows``) need, so a wave holding a large share of the data is
+        written by many tasks and a small one by one.
         """
         token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         staged = content.withColumn("token", F.lit(token))
         keys = list(WAVE)
         if spread is not None:
-            sizes = wave_bytes or {}
+            rows = wave_rows or {}
             if self.files_per_wave is not None:
                 writers = {w: self.files_per_wave for w in waves}
             else:
-                writers = {w: max(1, -(-sizes.get(w, 0) // TARGET_FILE_BYTES)) for w in waves}
+                writers = {w: max(1, -(-rows.get(w, 0) // self.rows_per_writer)) for w in waves}
             if max(writers.values()) > 1:
                 wave_key = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in WAVE])
                 counts = F.create_map(*[x for w, n in writers.items()
@@ -181,7 +168,7 @@ class CuratedTable:
                     "_writer", F.pmod(F.xxhash64(spread), F.coalesce(counts[wave_key], F.lit(1))))
                 keys.append("_writer")
         if "_writer" in keys:
-            # About one (wave, writer) key per task, each ~TARGET_FILE_BYTES.
+            # About one (wave, writer) key per task, with its share of the wave.
             total = sum(writers.values())
             staged = staged.repartition(max(total, int(self.spark.conf.get("spark.sql.shuffle.partitions"))),
                                         *keys).drop("_writer")
@@ -209,10 +196,11 @@ class CuratedTable:
         revision keeps its wave, ``ids_keep_wave=True`` skips that read and
         only the delivered waves are read and rewritten.
         """
-        if batch is not None and batch in self.committed_batches():
+        commits = self.commits()
+        if batch is not None and batch in self.committed_batches(commits):
             return []
         columns = updates.columns
-        current = self.read()
+        current = self.read(commits)
         if current is not None:
             current = current.select(*columns)
         # Waves of every delivered row (a wave holding only an older version
@@ -223,7 +211,8 @@ class CuratedTable:
             moved = current.join(updates.select("id"), "id", "left_semi").select(*WAVE)
             touched = touched.union(moved)
         # The touched waves are bounded by the survey calendar (years x months).
-        waves = [tuple(r) for r in touched.distinct().collect()]
+        rows = {(r["anio"], r["mes"]): r["count"] for r in touched.groupBy(*WAVE).count().collect()}
+        waves = list(rows)
         if not waves:
             return []
         if current is not None:
@@ -233,25 +222,14 @@ class CuratedTable:
             merged = latest_versions(keep.unionByName(updates))
         else:
             merged = latest_versions(updates)
-        # Expected size of each rewritten wave: what it holds now plus an even
-        # share of the delivered files.
-        stored = self.wave_bytes() if current is not None else {}
-        delivered = self._input_bytes(updates) // max(1, len(waves))
-        sizes = {w: stored.get(w, 0) + delivered for w in waves}
-        self.replace_waves(merged, waves, batch, wave_bytes=sizes)
+        stored = self._wave_rows(current) if current is not None else {}
+        self.replace_waves(merged, waves, batch, wave_rows={w: n + stored.get(w, 0) for w, n in rows.items()})
         return waves
 
-    def _input_bytes(self, df: DataFrame) -> int:
-        """Size of the files behind ``df`` (0 when it has none)."""
-        total = 0
-        for f in df.inputFiles():
-            path = self._jpath(f)
-            try:
-                total += int(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-                             .getFileStatus(path).getLen())
-            except Exception:
-                return total
-        return total
+    @staticmethod
+    def _wave_rows(table: DataFrame) -> dict[tuple, int]:
+        """Rows of each wave; reads partition values and row counts only."""
+        return {(r["anio"], r["mes"]): r["count"] for r in table.groupBy(*WAVE).count().collect()}
 
     def compact(self) -> None:
         """Rewrite the live table into one fresh folder and commit a snapshot.
@@ -265,6 +243,7 @@ class CuratedTable:
         live = self._live(commits)
         if not live:
             return
-        batches = sorted(self.committed_batches())
-        self.replace_waves(self.read(), list(live), snapshot={"snapshot": True, "batches": batches},
-                           wave_bytes=self.wave_bytes())
+        batches = sorted(self.committed_batches(commits))
+        table = self.read(commits)
+        self.replace_waves(table, list(live), snapshot={"snapshot": True, "batches": batches},
+                           wave_rows=self._wave_rows(table))

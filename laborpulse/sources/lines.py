@@ -154,9 +154,14 @@ def ingest_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> Dat
     Returns the failing-line counts per file.
     """
     parse_survey_lines(lines).write.mode("errorifexists").parquet(typed_path)
-    quarantined = quarantine_survey_lines(lines)
-    quarantined.write.mode("errorifexists").parquet(quarantine_path)
-    return failures_per_file(quarantined.sparkSession.read.parquet(quarantine_path))
+    quarantine_survey_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    return failures_per_file(lines.sparkSession.read.parquet(quarantine_path))
+
+
+def quarantine_lines(lines: DataFrame, quarantine_path: str, counts_path: str) -> None:
+    """Write the failing lines, and how many there are in each file, as new Parquet tables."""
+    quarantine_survey_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    failures_per_file(lines.sparkSession.read.parquet(quarantine_path)).write.mode("errorifexists").parquet(counts_path)
 
 
 __all__ = [
@@ -165,6 +170,7 @@ __all__ = [
     "infer_survey_schema",
     "ingest_lines",
     "parse_survey_lines",
+    "quarantine_lines",
     "quarantine_survey_lines",
 ]
 

@@ -22,10 +22,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A table is either ``<name>.parquet`` (a file or a folder of part files)
     or a folder called ``<name>``.
     """
+    return spark.read.parquet(table_path(spark, data_dir, name))
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the Parquet table ``name`` lies in ``data_dir``, on any storage that Spark reaches."""
     path = os.path.join(data_dir, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.isdir(os.path.join(data_dir, name)):
-        path = os.path.join(data_dir, name)
-    return spark.read.parquet(path)
+    plain = os.path.join(data_dir, name)
+    return plain if file_status(spark, path) is None and file_status(spark, plain) is not None else path
+
+
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder; None if there is none."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(target) if fs.exists(target) else None
 
 
 def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:

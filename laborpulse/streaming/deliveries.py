@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laborpulse.sources.curated import WAVE, CuratedTable
+from laborpulse.sources.tables import file_status
 
 STATUS = "condicion_actividad"
+# Commits after which the stream folds the table into one folder and marker.
+COMPACT_AFTER = 50
 
 
 def delivery_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,11 +38,11 @@ def delivery_stream(spark: SparkSession, path: str, schema, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        path = local
+    status = file_status(spark, path)
+    if status is not None and status.isFile():
+        # A stream reads folders; the filter leaves this file alone, whatever lies beside it.
         folder, name = os.path.split(path)
-        return reader.option("basePath", folder).parquet(os.path.join(folder, name + "*"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
@@ -63,8 +66,12 @@ class DeliverySink:
         waves = table.merge(batch, batch=batch_name)
         if not waves:
             waves = table.waves_of_batch(batch_name)
-        if self.counts_root is None or not waves:
-            return
+        if self.counts_root is not None and waves:
+            self._count(spark, table, waves, batch_name)
+        if len(table.commits()) > COMPACT_AFTER:
+            table.compact()
+
+    def _count(self, spark: SparkSession, table: CuratedTable, waves: list[tuple], batch_name: str) -> None:
         counts_table = CuratedTable(spark, self.counts_root)
         if batch_name in counts_table.committed_batches():
             return
