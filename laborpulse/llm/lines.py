@@ -7,7 +7,7 @@ by bit maps of their words, whose distance never exceeds the number of words
 that differ.  What passes is verified on the full sets.
 
 Lines with equal sets are joined first.  Of very many similar lines, each is
-checked against the earliest 32 that pass the filters; only if all of these
+checked against the earliest 8 that pass the filters; only if all of these
 fail is it compared with the rest.
 """
 
@@ -27,7 +27,9 @@ from laborpulse.llm.words import mix, small_slices, span_fingerprints, text_byte
 
 #: Words are counted in a table of fixed size; words that share a slot count as equally frequent.
 SLOTS = 1 << 18
-FIRST_TRIES = 32
+FIRST_TRIES = 8
+#: Bits of the map that tells which lines are needed for verification.
+MAP_BITS = 1 << 23
 SHELF_LINES = 100_000
 _POSTING = ("token", "doc", "line", "size", "place", "bits", "open")
 
@@ -143,6 +145,54 @@ def _match(rows: pa.Table, percent: int, tries: int | None) -> pa.Table:
                      "more": passed[b] == (tries or -1)})
 
 
+def _slots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The place of each line in the map of needed lines."""
+    return (mix(doc.astype(np.int64).view(np.uint64) ^ mix(line.astype(np.uint64), 56), 57) % np.uint64(MAP_BITS)).astype(np.int64)
+
+
+def _needed(found: DataFrame) -> np.ndarray:
+    """A map of fixed size of all lines in candidate pairs.
+
+    It only spares the shuffle lines that nobody asks for; with more
+    candidates than bits it lets all lines through.
+    """
+    def mark(batches):
+        total = np.zeros(MAP_BITS, bool)
+        for b in batches:
+            for side in "ab":
+                total[_slots(b[f"doc_{side}"].to_numpy(), b[f"line_{side}"].to_numpy())] = True
+        for k, part in enumerate(np.packbits(total).reshape(16, -1)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"block": [k], "bits": [part.tobytes()]})
+
+    def join(table: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in table["bits"].to_pylist()])
+        return pa.table({"block": table["block"][:1], "bits": [bits.tobytes()]})
+
+    total = np.zeros((16, MAP_BITS // 128), np.uint8)
+    marked = found.select("doc_a", "line_a", "doc_b", "line_b").mapInArrow(mark, "block long, bits binary")
+    for row in marked.groupBy("block").applyInArrow(join, "block long, bits binary").collect():  # 16 rows of fixed size
+        total[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return total.reshape(-1)
+
+
+def _needed_lines(documents: DataFrame, needed: np.ndarray) -> DataFrame:
+    """The lines on the map, as ``doc_id`` (the line's name) and ``text``."""
+    def pick(batches):
+        for part in small_slices(batches):
+            texts = [(t or "").split("\n") for t in part["text"].to_pylist()]
+            counts = np.array([len(t) for t in texts])
+            doc = np.repeat(part["doc_id"].to_numpy(), counts)
+            line = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+            slot = _slots(doc, line)
+            own = np.flatnonzero((needed[slot >> 3] >> (7 - (slot & 7))) & 1).tolist()
+            lines = [t for text in texts for t in text]
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array([f"{doc[i]}:{line[i]}" for i in own], pa.string()),
+                                              "text": pa.array([lines[i] for i in own], pa.string())})
+
+    return documents.mapInArrow(pick, "doc_id string, text string")
+
+
 def _line_id(doc: str, line: str):
     return F.concat_ws(":", doc, line)
 
@@ -179,8 +229,6 @@ def _later_lines(documents: DataFrame, percent: int, min_words: int, scratch: Sc
     sets = scratch.written(lines.groupBy("key_1", "key_2").agg(first).select("first.*"), "sets")
     copies = lines.select("doc_id", "line").join(sets.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
     shelves = sets.count() // SHELF_LINES + 1
-    texts = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).select(
-        _line_id("doc_id", "line").alias("doc_id"), "text")
     words = partial(shingle_sets, size=1, lower=False)
 
     def similar(sets: DataFrame, tries: int | None) -> tuple[DataFrame, DataFrame]:
@@ -188,6 +236,7 @@ def _later_lines(documents: DataFrame, percent: int, min_words: int, scratch: Sc
         found = scratch.written(packed.groupBy("shelf").applyInArrow(
             lambda t: _match(t, percent, tries), "doc_a long, line_a int, doc_b long, line_b int, more boolean"), "candidates")
         pairs = found.select(_line_id("doc_a", "line_a").alias("a"), _line_id("doc_b", "line_b").alias("b")).distinct()
+        texts = _needed_lines(documents, _needed(found))
         links = scratch.written(similar_pairs(pairs, texts, words, percent, scratch), "links")
         later = links.select(F.split("b", ":").alias("b")).select(
             F.col("b")[0].cast("long").alias("doc_id"), F.col("b")[1].cast("int").alias("line")).distinct()
