@@ -3,8 +3,7 @@
 A line is the set of its words.  Words are ordered from rare to common, so two
 similar lines share one of their first few words (the prefix filter).  Lines
 that share a prefix word are compared by length, by the place of the word, and
-by bit maps of their words, whose distance never exceeds the number of words
-that differ.  What passes is verified on the full sets.
+by 128 parity bits of their words, of which each word that differs flips one.  What passes is verified on the full sets.
 
 Lines with equal sets are joined first.  Of very many similar lines, each is
 checked against the earliest 8 that pass the filters; only if all of these
@@ -31,7 +30,7 @@ FIRST_TRIES = 8
 #: Bits of the map that tells which lines are needed for verification.
 MAP_BITS = 1 << 23
 SHELF_LINES = 100_000
-_POSTING = ("token", "doc", "line", "size", "place", "bits", "open")
+_POSTING = ("token", "doc", "line", "size", "place", "even", "odd", "open")
 
 
 def _word_levels(documents: DataFrame) -> np.ndarray:
@@ -65,7 +64,7 @@ def _prefix(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _describe(part: pa.RecordBatch, levels: np.ndarray, percent: int, min_words: int) -> pa.RecordBatch:
-    """One row for each line of enough words: its place, size, set key, bit map and prefix words."""
+    """One row for each line of enough words: its place, size, set key, parity bits and prefix words."""
     data, offsets = text_bytes(part["text"])
     starts = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
     starts = starts[starts <= len(data)]
@@ -83,9 +82,10 @@ def _describe(part: pa.RecordBatch, levels: np.ndarray, percent: int, min_words:
     if len(first):
         code = mix(token, 52)
         set_keys = [np.add.reduceat(mix(token, 53 + k), first).view(np.int64) for k in (0, 1)]
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (code & np.uint64(63)), first).view(np.int64)
+        bit, half = np.uint64(1) << (code & np.uint64(63)), (code >> np.uint64(6)) & np.uint64(1)
+        even, odd = (np.bitwise_xor.reduceat(bit * (half == k), first).view(np.int64) for k in (0, 1))
     else:
-        set_keys, bits = [np.zeros(0, np.int64)] * 2, np.zeros(0, np.int64)
+        set_keys, even, odd = [np.zeros(0, np.int64)] * 2, np.zeros(0, np.int64), np.zeros(0, np.int64)
     lines = line[first]
     text = np.searchsorted(offsets, starts[lines], side="right") - 1
     number = lines - np.searchsorted(starts, offsets[text])
@@ -95,7 +95,7 @@ def _describe(part: pa.RecordBatch, levels: np.ndarray, percent: int, min_words:
     return pa.RecordBatch.from_pydict({
         "key_1": set_keys[0][long_enough], "key_2": set_keys[1][long_enough],
         "doc_id": part["doc_id"].cast(pa.int64()).take(pa.array(text[long_enough])), "line": pa.array(number[long_enough], pa.int32()),
-        "size": pa.array(size[long_enough], pa.int32()), "bits": bits[long_enough], "prefix": pa.array(prefix, pa.list_(pa.int64()))})
+        "size": pa.array(size[long_enough], pa.int32()), "even": even[long_enough], "odd": odd[long_enough], "prefix": pa.array(prefix, pa.list_(pa.int64()))})
 
 
 def _post(batches, shelves: int):
@@ -109,7 +109,7 @@ def _post(batches, shelves: int):
             columns = {
                 "token": token, "doc": b["doc_id"].to_numpy()[at], "line": b["line"].to_numpy()[at], "size": b["size"].to_numpy()[at],
                 "place": (np.arange(len(at)) - np.repeat(np.cumsum(depth) - depth, depth)).astype(np.int32),
-                "bits": b["bits"].to_numpy()[at].view(np.uint64), "open": b["open"].to_numpy(zero_copy_only=False)[at]}
+                "even": b["even"].to_numpy()[at], "odd": b["odd"].to_numpy()[at], "open": b["open"].to_numpy(zero_copy_only=False)[at]}
             shelf = (mix(token, 55) % np.uint64(shelves)).astype(np.int64)
             order = np.argsort(shelf, kind="stable")
             cuts = np.searchsorted(shelf[order], np.arange(shelves + 1))
@@ -120,7 +120,7 @@ def _post(batches, shelves: int):
 
 def _match(rows: pa.Table, percent: int, tries: int | None) -> pa.Table:
     """For each open line, earlier lines that pass all filters: the first ``tries`` for each prefix word, or all."""
-    kinds = dict(zip(_POSTING, (np.uint64, np.int64, np.int32, np.int32, np.int32, np.uint64, np.bool_)))
+    kinds = dict(zip(_POSTING, (np.uint64, np.int64, np.int32, np.int32, np.int32, np.uint64, np.uint64, np.bool_)))
     p = {c: np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in kinds.items()}
     order = np.lexsort((p["line"], p["doc"], p["token"]))
     p = {c: v[order] for c, v in p.items()}
@@ -135,7 +135,8 @@ def _match(rows: pa.Table, percent: int, tries: int | None) -> pa.Table:
         size_a, size_b = p["size"][a].astype(np.int64), p["size"][b].astype(np.int64)
         shared = -(-percent * (size_a + size_b) // (100 + percent))
         fits = np.minimum(size_a - p["place"][a], size_b - p["place"][b]) >= shared
-        fits &= np.bitwise_count(p["bits"][a] ^ p["bits"][b]) <= size_a + size_b - 2 * shared
+        apart = sum(np.bitwise_count(p[c][a] ^ p[c][b]).astype(np.int64) for c in ("even", "odd"))
+        fits &= apart <= size_a + size_b - 2 * shared
         found.append(np.stack([a[fits], b[fits]]))
         passed[b[fits]] += 1
         k += 1
@@ -223,9 +224,9 @@ def _later_lines(documents: DataFrame, percent: int, min_words: int, scratch: Sc
             yield _describe(part, levels, percent, min_words)
 
     lines = scratch.written(documents.mapInArrow(
-        describe, "key_1 long, key_2 long, doc_id long, line int, size int, bits long, prefix array<long>"), "lines")
+        describe, "key_1 long, key_2 long, doc_id long, line int, size int, even long, odd long, prefix array<long>"), "lines")
     # Of equal sets the earliest line stands for all; a struct's minimum is that of its first fields.
-    first = F.min(F.struct("doc_id", "line", "size", "bits", "prefix")).alias("first")
+    first = F.min(F.struct("doc_id", "line", "size", "even", "odd", "prefix")).alias("first")
     sets = scratch.written(lines.groupBy("key_1", "key_2").agg(first).select("first.*"), "sets")
     copies = lines.select("doc_id", "line").join(sets.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
     shelves = sets.count() // SHELF_LINES + 1
