@@ -2,9 +2,9 @@
 
 Archives are written and read by Spark's text source, one record for each
 line that ends in WARC's own record mark, so they can lie in any store that
-Spark reaches and large ones are read in splits.  Each archive names itself in
-every record; that name is part of the mark by which records are told apart,
-so no payload can contain it.
+Spark reaches.  They are compressed, and each task writes one of its own.  Each
+archive names itself in every record; that name is part of the mark by which
+records are told apart, so no payload can contain it.
 
 The index is built as an external merge: each run of captures is sorted where
 it was read, sorted runs are dealt out by ranges of URL key and time, and the
@@ -55,7 +55,7 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
                                        "WARC-Refers-To: <urn:page:"), F.col("original"), F.lit(">\r\n"))).otherwise(""),
         F.lit("WARC-Target-URI: "), F.col("url"), F.lit(f"\r\nWARC-Date: {captured}\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(body), F.lit(MARK), body)
-    pages.join(kept, "digest").select(record.alias("value")).write.option("lineSep", MARK).text(path)
+    pages.join(kept, "digest").select(record.alias("value")).write.option("lineSep", MARK).option("compression", "gzip").text(path)
     return name
 
 
