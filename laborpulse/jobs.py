@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from laborpulse.operators.learning import classify_status, impute_income
 from laborpulse.operators.lookups import attach_names
 from laborpulse.operators.versions import latest_versions
-from laborpulse.plans import building_blocks, cohorts, curation, decoding, income, population, reports, research, tables, waves
+from laborpulse.plans import (building_blocks, cohorts, curation, decoding, estimates, income, population, publishing, reports,
+                              research, tables, waves)
 from laborpulse.schema import SELECTED_PROVINCE_CODES
 from laborpulse.session import new_work_dir
 from laborpulse.sources import lines, read_cantons, read_months, read_provinces, read_survey, read_survey_lines
@@ -536,6 +537,10 @@ def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     return building_blocks.sort_ascending(_survey(spark, data_dir))
 
 
+def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building_blocks.group_count(_survey(spark, data_dir))
+
+
 def frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return building_blocks.frequency_ranking(_survey(spark, data_dir))
 
@@ -580,3 +585,37 @@ def status_change_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_labour_force_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.province_labour_force_trend(_survey(spark, data_dir), read_provinces(spark, data_dir))
+
+
+# Estimates and files for publication.
+
+def unemployment_rate_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.unemployment_rate_vintages(_survey(spark, data_dir))
+
+
+def informal_sector_share_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.informal_sector_share_by_province(_survey(spark, data_dir), read_provinces(spark, data_dir))
+
+
+def earnings_equation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.earnings_equation(latest_versions(_survey(spark, data_dir)))
+
+
+def publish_survey_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the wide tables, keep the decoded survey open to SQL as ``SQL_TABLE``, and list the tables' columns."""
+    work = new_work_dir(spark, "survey_tables")
+    publishing.survey_summary(_survey(spark, data_dir)).write.parquet(f"{work}/summary")
+    publishing.register_survey(spark, _named(spark, data_dir))
+    return publishing.save_wide_tables(spark.read.parquet(f"{work}/summary"), f"{work}/tables")
+
+
+def release_public_microdata(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Write the public-use file and the number of withheld records per year; return the file's rows."""
+    work = new_work_dir(spark, "public_microdata")
+    publishing.public_fields(_survey(spark, data_dir)).write.parquet(f"{work}/internal/records")
+    records = spark.read.parquet(f"{work}/internal/records")
+    publishing.release_rounds(records, k).write.parquet(f"{work}/internal/rounds")
+    rounds = spark.read.parquet(f"{work}/internal/rounds")
+    publishing.withheld_per_year(rounds).write.parquet(f"{work}/withheld_per_year")
+    publishing.released_records(records, rounds).write.parquet(f"{work}/public")
+    return spark.read.parquet(f"{work}/public")

@@ -80,18 +80,23 @@ def crosstab(df: DataFrame, row: str, column: str, buckets: Sequence[Bucket],
     return pivot_table(keyed, key, column, buckets, "count_zero", other=other, order=order)
 
 
-def distinct_names(df: DataFrame) -> DataFrame:
-    """Number columns whose names repeat when case is ignored, as Spark and most stores do."""
+def unique_names(wanted: Sequence[str]) -> list[str]:
+    """The names, numbered where they repeat when case is ignored, as Spark and most stores do."""
     names: list[str] = []
     used: set[str] = set()
-    for name in df.columns:
+    for name in wanted:
         new, k = name, 1
         while new.lower() in used:
             k += 1
             new = f"{name}_{k}"
         used.add(new.lower())
         names.append(new)
-    return df.toDF(*names)
+    return names
+
+
+def distinct_names(df: DataFrame) -> DataFrame:
+    """The table with names that ``unique_names`` makes of its own."""
+    return df.toDF(*unique_names(df.columns))
 
 
 def spark_pivot(df: DataFrame, rows: str | Sequence[str], column: str,

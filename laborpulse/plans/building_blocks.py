@@ -187,6 +187,14 @@ SORT_ASCENDING_SQL = ("SELECT condicion_actividad, count(*) AS count FROM survey
                       "GROUP BY 1 ORDER BY 1 NULLS FIRST")
 
 
+def group_count(survey: DataFrame) -> DataFrame:
+    """Rows per industry; rows without one are a group of their own."""
+    return survey.groupBy("rama_actividad").count()
+
+
+GROUP_COUNT_SQL = "SELECT rama_actividad, count(*) AS count FROM survey_records GROUP BY 1"
+
+
 def frequency_ranking(survey: DataFrame) -> DataFrame:
     """Education levels of the adequate cohort, most frequent first."""
     return ranking(filter_equals(survey), "nivel_de_instruccion")
@@ -207,9 +215,9 @@ ROUND_HALF_UP_SQL = ("SELECT condicion_actividad, round(avg(ingreso_laboral)) AS
 
 
 def sql_temp_view(spark: SparkSession, named: DataFrame) -> DataFrame:
-    """The decoded survey registered under a SQL name and read back by SQL."""
-    with temp_views(spark, survey_named=named) as v:
-        return spark.sql(f"SELECT * FROM {v['survey_named']}")
+    """The decoded survey, read by SQL from a view that stays open to later queries."""
+    named.createOrReplaceTempView("survey_named")
+    return spark.sql("SELECT * FROM survey_named")
 
 
 def sql_group_count(spark: SparkSession, named: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ estimates, late deliveries and the province/canton roll-up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborpulse.functions.columns import percent
@@ -77,19 +77,22 @@ FROM ({LATEST_SQL}) GROUP BY 1, 2
 """
 
 
-def late_deliveries_by_wave(survey: DataFrame, grace_days: int = 60) -> DataFrame:
-    """Rows per wave delivered more than ``grace_days`` after the month ended.
+def delivery_deadline(days: int) -> Column:
+    """The instant ``days`` after a wave's month has ended.
 
-    A wave's month ends at the first instant (UTC) of the next month.  The
-    deadline is computed from day numbers, so it does not depend on the
-    session time zone.
+    A month ends at the first instant (UTC) of the next one.  The deadline
+    is computed from day numbers, so it does not depend on the session time zone.
     """
-    valid = survey.where(F.col("mes").between(1, 12))
     month_end = F.add_months(F.make_date(F.col("anio"), F.col("mes"), F.lit(1)), 1)
-    deadline = F.timestamp_seconds((F.unix_date(month_end) + F.lit(int(grace_days))).cast("bigint") * 86400)
+    return F.timestamp_seconds((F.unix_date(month_end) + F.lit(int(days))).cast("bigint") * 86400)
+
+
+def late_deliveries_by_wave(survey: DataFrame, grace_days: int = 60) -> DataFrame:
+    """Rows per wave delivered more than ``grace_days`` after the month ended."""
+    valid = survey.where(F.col("mes").between(1, 12))
     out = valid.groupBy("anio", "mes").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("received_at") > deadline).alias("late_rows"))
+        F.count_if(F.col("received_at") > delivery_deadline(grace_days)).alias("late_rows"))
     return out.withColumn("late_pct", percent(F.col("late_rows"), F.col("rows")))
 
 

@@ -84,6 +84,9 @@ AGRICULTURE = "01 - A. Agricultura, ganadería caza y silvicultura y pesca"
 MAN = "1 - Hombre"
 WOMAN = "2 - Mujer"
 
+# Informal sector label (sectorizacion).
+INFORMAL_SECTOR = "2 - Sector Informal"
+
 # Ethnicity labels (etnia), codes 1 to 8.
 ETHNICITIES: list[str] = [
     "1 - Indigena",

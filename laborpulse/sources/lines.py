@@ -31,15 +31,18 @@ def clean_text(line: Column) -> Column:
     return F.when(no_cr.startswith("\ufeff"), F.substring(no_cr, 2, 1 << 30)).otherwise(no_cr)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: the cleaned line split on tabs; keep only data lines.
+def is_data_line(line: Column) -> Column:
+    """Whether a line is neither empty nor a header (first field exactly ``id``).
 
-    Empty lines and header lines (first field exactly ``id``) are dropped
-    by plain string tests, so the filter never has to split a line.
+    Plain string tests, so a filter never has to split a line.
     """
-    text = clean_text(F.col("line"))
-    is_data = (text != "") & (text != "id") & ~text.startswith("id\t")
-    return lines.where(is_data).withColumn("fields", F.split(clean_text(F.col("line")), "\t", -1))
+    text = clean_text(line)
+    return (text != "") & (text != "id") & ~text.startswith("id\t")
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Add ``fields``: the cleaned line split on tabs; keep only data lines."""
+    return lines.where(is_data_line(F.col("line"))).withColumn("fields", F.split(clean_text(F.col("line")), "\t", -1))
 
 
 def _field(i: int) -> Column:
@@ -73,6 +76,11 @@ def _bad_value(field: Column, code: Column) -> Column:
     return (field != "") & ~valid
 
 
+def typed_columns() -> list[Column]:
+    """The 17 survey columns from ``fields``; empty, invalid and missing fields are NULL."""
+    return [_typed(i, dtype).alias(name) for i, (name, dtype) in enumerate(SURVEY_FIELDS, start=1)]
+
+
 def parse_survey_lines(lines: DataFrame) -> DataFrame:
     """Typed survey rows from raw lines, one per data line (repeats kept).
 
@@ -80,28 +88,28 @@ def parse_survey_lines(lines: DataFrame) -> DataFrame:
     and fields after the 17th are ignored; ``file_name`` and ``line_no``
     identify each row's source line.
     """
-    data = clean_lines(lines)
-    cols = [_typed(i, dtype).alias(name) for i, (name, dtype) in enumerate(SURVEY_FIELDS, start=1)]
-    return data.select(*cols, "file_name", "line_no")
+    return clean_lines(lines).select(*typed_columns(), "file_name", "line_no")
 
 
-def quarantine_survey_lines(lines: DataFrame) -> DataFrame:
-    """Data lines that fail the declared schema, with the first reason.
+def flaw() -> Column:
+    """The first reason why ``fields`` fail the declared schema; NULL if they don't.
 
     ``field_count`` when a line does not have exactly 17 fields, otherwise
     ``bad_value:<column>`` for the first field (in position order) that is
     not a valid value of its type.  The fields are checked in one array
-    expression that reads the split line once.  The line text is kept for
-    the quarantine table.
+    expression that reads the split line once.
     """
-    data = clean_lines(lines)
     codes = F.split(F.lit(_TYPE_CODES), "")
     names = F.array(*[F.lit(n) for n, _ in SURVEY_FIELDS])
     bad = F.zip_with(F.slice("fields", 1, N_FIELDS), codes, _bad_value)
     first_bad = F.array_position(bad, True)
-    reason = (F.when(F.size("fields") != N_FIELDS, F.lit("field_count"))
-              .when(first_bad > 0, F.concat(F.lit("bad_value:"), F.element_at(names, first_bad.cast("int")))))
-    return (data.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (F.when(F.size("fields") != N_FIELDS, F.lit("field_count"))
+            .when(first_bad > 0, F.concat(F.lit("bad_value:"), F.element_at(names, first_bad.cast("int")))))
+
+
+def quarantine_survey_lines(lines: DataFrame) -> DataFrame:
+    """Data lines that fail the declared schema, with the first reason (see ``flaw``) and their text."""
+    return (clean_lines(lines).withColumn("reason", flaw()).where(F.col("reason").isNotNull())
             .select("line_id", "file_name", "line_no", "reason", "line"))
 
 

@@ -123,7 +123,7 @@ BLOCK_CASES = {
     name: (getattr(jobs, name), getattr(building_blocks, f"{name.upper()}_SQL"))
     for name in ["project_columns", "drop_columns", "filter_equals", "filter_threshold", "filter_and",
                  "filter_is_null", "filter_equals_null", "join_lookup", "count_rows", "share_within_cohort",
-                 "share_across_cohorts", "sort_ascending", "frequency_ranking", "sql_temp_view",
+                 "share_across_cohorts", "sort_ascending", "group_count", "frequency_ranking", "sql_temp_view",
                  "sql_group_count", "sql_then_filter", "filter_like", "filter_any_of", "filter_sql_text"]
 }
 BLOCK_CASES["round_half_up"] = (jobs.round_half_up, building_blocks.ROUND_HALF_UP_SQL)
