@@ -29,7 +29,7 @@ SLOTS = 1 << 18
 FIRST_TRIES = 8
 #: Bits of the map that tells which lines are needed for verification.
 MAP_BITS = 1 << 23
-SHELF_LINES = 100_000
+SHELF_LINES = 25_000
 _POSTING = ("token", "doc", "line", "size", "place", "even", "odd", "open")
 
 
