@@ -59,8 +59,8 @@ def _word_levels(documents: DataFrame) -> np.ndarray:
 
 
 def _prefix(size: np.ndarray, percent: int) -> np.ndarray:
-    """How many of a set's first words must be looked up."""
-    return size - -(-percent * size // 100) + 1
+    """How many of a set's first words must be looked up; none for a set so small that only an equal one is similar."""
+    return np.where(100 * size < percent * (size + 1), 0, size - -(-percent * size // 100) + 1)
 
 
 def _describe(part: pa.RecordBatch, levels: np.ndarray, percent: int, min_words: int) -> pa.RecordBatch:
@@ -198,14 +198,15 @@ def _line_id(doc: str, line: str):
     return F.concat_ws(":", doc, line)
 
 
-def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """The lines (``doc_id``, ``line`` from 0) that resemble an earlier line of the corpus.
 
     Two lines are similar if they share ``percent`` of their distinct words.
     Earlier means a smaller ``doc_id``, which must be a whole number, or a
     smaller line number in the same document.  A line is removed if any
     earlier line is similar, removed or not, so the result doesn't depend on
-    an order of removal.  Lines of fewer than ``min_words`` distinct words stay.
+    an order of removal.  Lines without words, and those of fewer than
+    ``min_words`` distinct words, stay.
 
     Null texts have no lines; lines of rows with a null ``doc_id`` stay.  Rows
     that repeat a ``doc_id`` count as one document.  Further columns are
@@ -229,6 +230,7 @@ def _later_lines(documents: DataFrame, percent: int, min_words: int, scratch: Sc
     first = F.min(F.struct("doc_id", "line", "size", "even", "odd", "prefix")).alias("first")
     sets = scratch.written(lines.groupBy("key_1", "key_2").agg(first).select("first.*"), "sets")
     copies = lines.select("doc_id", "line").join(sets.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
+    sets = sets.where(F.size("prefix") > 0)
     shelves = sets.count() // SHELF_LINES + 1
     words = partial(shingle_sets, size=1, lower=False)
 
@@ -252,7 +254,7 @@ def _later_lines(documents: DataFrame, percent: int, min_words: int, scratch: Sc
     return removed.distinct()
 
 
-def line_report(documents: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def line_report(documents: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """One row per document: ``doc_id``, ``n_lines`` and ``removed_lines``, the numbers of the lines that ``repeated_lines`` finds."""
     gone = repeated_lines(documents, percent, min_words).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.sort_array(F.collect_set("line")).alias("_gone"))
@@ -262,7 +264,7 @@ def line_report(documents: DataFrame, percent: int = 80, min_words: int = 5) ->
         "doc_id", "n_lines", F.coalesce("_gone", F.array().cast("array<int>")).alias("removed_lines"))
 
 
-def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """The documents without the lines that ``repeated_lines`` finds, with all of their columns.
 
     A document of which no word is left is a copy of earlier lines and goes.
