@@ -30,6 +30,7 @@ FIRST_TRIES = 8
 #: Bits of the map that tells which lines are needed for verification.
 MAP_BITS = 1 << 23
 SHELF_LINES = 25_000
+RUN_LINES = 1 << 20
 _POSTING = ("token", "doc", "line", "size", "place", "even", "odd", "open")
 
 
@@ -73,10 +74,14 @@ def _describe(part: pa.RecordBatch, levels: np.ndarray, percent: int, min_words:
     line = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
     # One sort key holds the line, how common the word is, and 38 bits of the word.
     level = levels[(words % np.uint64(SLOTS)).astype(np.int64)]
-    keys = np.sort((line << np.uint64(44)) | (level << np.uint64(38)) | (mix(words, 51) >> np.uint64(26)))
-    keys = keys[np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]])]
-    line = (keys >> np.uint64(44)).astype(np.int64)
-    token = keys & np.uint64(2**44 - 1)
+    keys = (line << np.uint64(44)) | (level << np.uint64(38)) | (mix(words, 51) >> np.uint64(26))
+    # The key has room for 2**20 lines, so longer texts are sorted in runs of that many.
+    runs = []
+    for start in range(0, len(bounds) - 1, RUN_LINES):
+        own = np.sort(keys[bounds[start]:bounds[min(start + RUN_LINES, len(bounds) - 1)]])
+        own = own[np.concatenate([np.ones(min(len(own), 1), bool), own[1:] != own[:-1]])]
+        runs.append((start + (own >> np.uint64(44)).astype(np.int64), own & np.uint64(2**44 - 1)))
+    line, token = (np.concatenate(column) for column in zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *runs))
     first = np.flatnonzero(np.concatenate([np.ones(min(len(line), 1), bool), line[1:] != line[:-1]]))
     size = np.diff(np.append(first, len(line)))
     if len(first):
