@@ -1,7 +1,9 @@
 """A small character convolutional network that tells credentials from look-alikes.
 
 The network reads a candidate string with the text around it: one-hot character
-classes, one convolution, the maximum of each filter, and one linear layer.  It
+classes, one convolution, the maximum of each filter, and one linear layer.  A
+long candidate is read in overlapping windows, of which the most suspicious
+counts, so a credential is found wherever it stands in the string.  The network
 is trained in NumPy on labelled findings, its scores are calibrated on findings
 held out from training, and its threshold is the highest one that still finds a
 required share of the held-out secrets.
@@ -11,10 +13,12 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
 BEFORE, INSIDE, AFTER = 24, 40, 6
+STEP = INSIDE // 2
 WIDTH, FILTERS = 5, 24
 CLASSES = "abcdefghijklmnopqrstuvwxyz0123456789 =:_-./+\"'@"
 _CODE = np.full(128, len(CLASSES), np.uint8)
@@ -26,8 +30,14 @@ _PAD = len(CLASSES) + 2
 _KINDS = _PAD + 1
 
 
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping stretches of at most ``INSIDE`` characters that together cover a candidate to its end."""
+    last = max(start, end - INSIDE)
+    return [(a, min(a + INSIDE, end)) for a in [*range(start, last, STEP), last]]
+
+
 def encode(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes of a candidate and its surroundings, with fixed places for each."""
+    """Character classes of a window and its surroundings, with fixed places for each."""
     parts = (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"), text[start:end][:INSIDE].ljust(INSIDE, "\0"),
              text[end:end + AFTER].ljust(AFTER, "\0"))
     points = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
@@ -62,8 +72,23 @@ class SecretModel:
         """Calibrated probability that each candidate is a secret."""
         return 1 / (1 + np.exp(-np.clip(self.scale * self.score(codes) + self.shift, -40, 40)))
 
+    def judge(self, candidates: list[tuple[str, int, int]]) -> np.ndarray:
+        """Calibrated probability that each candidate (text, start, end) holds a secret: the highest of its windows."""
+        out = np.zeros(len(candidates))
+        places = ((i, t, a, b) for i, (t, start, end) in enumerate(candidates) for a, b in windows(start, end))
+        while some := list(islice(places, 4096)):
+            chance = self.probability(np.array([encode(t, a, b) for _, t, a, b in some]))
+            np.maximum.at(out, [i for i, *_ in some], chance)
+        return out
+
+
+def _best(score: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The place of the highest score in each run of ``sizes`` scores."""
+    return np.lexsort((score, np.repeat(np.arange(len(sizes)), sizes)))[np.cumsum(sizes) - 1]
+
 
-def _fit(codes: np.ndarray, labels: np.ndarray, rounds: int, seed: int) -> SecretModel:
+def _fit(codes: list[np.ndarray], labels: np.ndarray, rounds: int, seed: int) -> SecretModel:
+    """Fit to the windows of each finding; the label holds for the one with the highest score."""
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.2, (WIDTH, _KINDS, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.2, 2 * FILTERS), np.zeros(1)]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
@@ -71,13 +96,16 @@ def _fit(codes: np.ndarray, labels: np.ndarray, rounds: int, seed: int) -> Secre
     for _ in range(rounds):
         for rows in np.array_split(rng.permutation(len(codes)), max(1, len(codes) // 128)):
             model = SecretModel(params[0], params[1], params[2], float(params[3][0]))
-            top, at = model._maxima(codes[rows])
+            read = np.concatenate([codes[i] for i in rows])
+            top, at = model._maxima(read)
+            best = _best(top @ params[2], np.array([len(codes[i]) for i in rows]))
+            read, top, at = read[best], top[best], at[best]
             error = (1 / (1 + np.exp(-np.clip(top @ params[2] + params[3][0], -40, 40))) - labels[rows]) / len(rows)
             back = error[:, None] * params[2] * (top > 0)
             grads = [np.zeros_like(params[0]), back[:, :FILTERS].sum(0) + back[:, FILTERS:].sum(0), top.T @ error, error.sum(keepdims=True)]
             which = np.tile(np.arange(FILTERS), 2)
             for k in range(WIDTH):
-                np.add.at(grads[0][k], (np.take_along_axis(codes[rows], at + k, axis=1), which[None, :]), back)
+                np.add.at(grads[0][k], (np.take_along_axis(read, at + k, axis=1), which[None, :]), back)
             step += 1
             for p, g, m, v in zip(params, grads, first, second):
                 m += 0.1 * (g - m)
@@ -93,17 +121,16 @@ def train(findings: list[tuple[str, int, int, bool]], recall: float = 0.97, roun
     by logistic regression, and the threshold is the highest probability at
     which at least ``recall`` of the secrets are found.
     """
-    codes = np.array([encode(t, a, b) for t, a, b, _ in findings])
+    codes = [np.array([encode(t, *w) for w in windows(a, b)]) for t, a, b, _ in findings]
     labels = np.array([float(x) for *_, x in findings])
     held = np.arange(len(labels)) % 3 == 0
-    model = _fit(codes[~held], labels[~held], rounds, seed)
-    score, truth, scale, shift = model.score(codes[held]), labels[held], 1.0, 0.0
+    model = _fit([c for c, h in zip(codes, held) if not h], labels[~held], rounds, seed)
+    score, truth, scale, shift = np.array([model.score(c).max() for c, h in zip(codes, held) if h]), labels[held], 1.0, 0.0
     for _ in range(300):
         error = 1 / (1 + np.exp(-np.clip(scale * score + shift, -40, 40))) - truth
         scale -= 0.05 * (error * score).mean() / max((score**2).mean(), 1)
         shift -= 0.5 * error.mean()
-    model = SecretModel(model.filters, model.offset, model.weights, model.bias, scale, shift)
-    secrets = np.sort(model.probability(codes[held][truth == 1]))
+    secrets = np.sort(1 / (1 + np.exp(-np.clip(scale * score[truth == 1] + shift, -40, 40))))
     threshold = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 0.5
     return SecretModel(model.filters, model.offset, model.weights, model.bias, scale, shift, threshold)
 
@@ -113,6 +140,7 @@ def made_up_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, int, int,
 
     Half are secrets in common formats, after a telling name or in plain text;
     the rest are numbers, addresses, identifiers, versions, dates and long words.
+    Some of either kind stand behind a long path.
     """
     rng = np.random.default_rng(seed)
 
@@ -141,6 +169,8 @@ def made_up_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, int, int,
     for i in range(n):
         secret = i % 2 == 0
         value = (secrets if secret else others)[int(rng.integers(len(secrets if secret else others)))]().ljust(12, "0")
+        if rng.random() < 0.15:
+            value = "/".join(word() for _ in range(int(rng.integers(4, 14)))) + str(rng.choice(["/", "=", "."])) + value
         name = str(rng.choice(names if secret and rng.random() < 0.6 else plain))
         before = " ".join(word() for _ in range(4)) + " " + name
         out.append((before + value + ('"' if name.endswith('"') else " ") + word(), len(before), len(before) + len(value), secret))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from laborpulse.llm.secret_model import SecretModel, encode, made_up_findings, train
+from laborpulse.llm.secret_model import SecretModel, made_up_findings, train
 from laborpulse.llm.words import small_slices
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -67,12 +66,9 @@ def find_secrets(documents: DataFrame, model: SecretModel | None = None) -> Data
             known = [pattern_spans(t) for t in texts]
             places = [(i, a, b) for i, t in enumerate(texts) for a, b in _candidates(t, known[i])]
             found = [[(a, k, b, None) for a, k, b in own] for own in known]
-            for at in range(0, len(places), 4096):
-                some = places[at:at + 4096]
-                chance = model.probability(np.array([encode(texts[i], a, b) for i, a, b in some]))
-                for (i, a, b), p in zip(some, chance.tolist()):
-                    if p >= model.threshold:
-                        found[i].append((a, 3, b, p))
+            for (i, a, b), p in zip(places, model.judge([(texts[i], a, b) for i, a, b in places]).tolist()):
+                if p >= model.threshold:
+                    found[i].append((a, 3, b, p))
             spans = [[{"kind": KINDS[k], "start": a, "end": b, "probability": p} for a, k, b, p in sorted(own, key=lambda x: x[:2])]
                      for own in found]
             yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "spans": pa.array(spans, pa.list_(pa.struct(
