@@ -24,9 +24,9 @@ CLASSES = "abcdefghijklmnopqrstuvwxyz0123456789 =:_-./+\"'@"
 _CODE = np.full(128, len(CLASSES), np.uint8)
 for _i, _c in enumerate(CLASSES):
     _CODE[ord(_c)] = _i
-for _c in string.ascii_uppercase:
-    _CODE[ord(_c)] = len(CLASSES) + 1
-_PAD = len(CLASSES) + 2
+for _i, _c in enumerate(string.ascii_uppercase):
+    _CODE[ord(_c)] = len(CLASSES) + 1 + _i
+_PAD = len(CLASSES) + 27
 _KINDS = _PAD + 1
 
 
@@ -135,11 +135,12 @@ def train(findings: list[tuple[str, int, int, bool]], recall: float = 0.97, roun
     return SecretModel(model.filters, model.offset, model.weights, model.bias, scale, shift, threshold)
 
 
-def made_up_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, int, int, bool]]:
+def made_up_findings(n: int = 8000, seed: int = 5) -> list[tuple[str, int, int, bool]]:
     """Labelled findings for training: invented credentials and invented look-alikes in invented text.
 
     Half are secrets in common formats, after a telling name or in plain text;
-    the rest are numbers, addresses, identifiers, versions, dates and long words.
+    the rest are numbers, addresses, identifiers, versions, dates, rules of
+    punctuation and long words, which are put together from parts of syllables.
     Some of either kind stand behind a long path.
     """
     rng = np.random.default_rng(seed)
@@ -148,27 +149,47 @@ def made_up_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, int, int,
         return "".join(rng.choice(list(letters), int(rng.integers(low, high + 1))))
 
     def word() -> str:
-        return "".join(rng.choice(["ta", "en", "ri", "on", "le", "sh", "er", "un", "ge", "mo"], int(rng.integers(1, 6))))
+        return "".join(syllables[i] for i in rng.integers(len(syllables), size=int(rng.integers(1, 6))))
 
+    def long_word() -> str:
+        out = word()
+        while len(out) < 12:
+            out += word()
+        form = rng.random()
+        return (out.upper() if form < 0.2 else out.capitalize() if form < 0.5 else out) + str(rng.choice(["", "", "."]))
+
+    def joined(signs: str) -> str:
+        return str(rng.choice(list(signs))).join(word() for _ in range(int(rng.integers(3, 7))))
+
+    def camel_case() -> str:
+        return word() + "".join(word().capitalize() for _ in range(int(rng.integers(2, 5))))
+
+    onsets = [*"bcdfghjklmnprstvwz", *"tsrdlnm", "", "", "", "ch", "th", "sh", "wh", "st", "tr", "pr", "br", "gr", "pl", "qu", "sch", "pf"]
+    vowels = [*"aeiouaeiaeoey", "ie", "ei", "ou", "au", "ea", "io", "eau"]
+    codas = [*"nrstlmdx", *[""] * 10, "ng", "nt", "st", "ck", "ch", "rt", "ll", "nd", "th", "ss", "cht", "tz"]
+    syllables = ["".join(parts) for parts in zip(*(rng.choice(kind, 5000).tolist() for kind in (onsets, vowels, codas)))]
     lower, digits, hexes = string.ascii_lowercase, string.digits, "0123456789abcdef"
     mixed = string.ascii_letters + digits
     secrets = [
         lambda: draw(hexes, 32, 64), lambda: draw(hexes.upper(), 32, 40), lambda: draw(mixed, 20, 48),
         lambda: draw(mixed + "+/", 28, 60) + "=" * int(rng.integers(0, 3)), lambda: "AKIA" + draw(string.ascii_uppercase + digits, 16, 16),
         lambda: str(rng.choice(["sk_live_", "ghp_", "xoxb-", "pat_"])) + draw(mixed, 20, 36),
-        lambda: "eyJ" + draw(mixed, 20, 30) + "." + draw(mixed + "_-", 20, 40), lambda: word() + draw(digits + "_-", 2, 6) + draw(mixed, 8, 12)]
+        lambda: "eyJ" + draw(mixed, 20, 30) + "." + draw(mixed + "_-", 20, 40), lambda: word() + draw(digits + "_-", 2, 6) + draw(mixed, 8, 12),
+        lambda: draw(string.ascii_letters, 16, 40), lambda: draw(lower, 20, 40), lambda: draw(string.ascii_uppercase, 20, 40)]
     others = [
         lambda: draw(digits, 12, 19), lambda: ".".join(draw("123456789", 1, 3) for _ in range(4)),
         lambda: f"{word()}.{draw(digits, 1, 3)}", lambda: f"mail{draw(digits, 1, 2)}.{word()}.com",
         lambda: "-".join(draw(hexes, k, k) for k in (8, 4, 4, 4, 12)), lambda: f"20{draw(digits, 2, 2)}-{draw('01', 2, 2)}-{draw('012', 2, 2)}T{draw('012', 2, 2)}",
         lambda: f"{word()}-{draw(digits, 1, 2)}.{draw(digits, 1, 2)}.{draw(digits, 1, 2)}", lambda: f"/{word()}/{word()}/{word()}{draw(digits, 1, 4)}.{word()}",
-        lambda: word() + word() + word() + draw(digits, 1, 4), lambda: f"{word()}_{word()}_{word()}_{draw(digits, 1, 3)}"]
+        lambda: word() + word() + word() + draw(digits, 1, 4), lambda: f"{word()}_{word()}_{word()}_{draw(digits, 1, 3)}",
+        long_word, long_word, long_word, lambda: joined("/._-"), camel_case, lambda: str(rng.choice(list("-=._/+"))) * int(rng.integers(12, 80))]
     names = ['password = "', "token: ", 'secret="', "api_key=", "Authorization: Bearer ", "export KEY=", 'passwd: "', '"token": "']
     plain = ["", "", "see ", "id=", "order ", "version ", "from ", "call ", "at "]
     out = []
     for i in range(n):
         secret = i % 2 == 0
-        value = (secrets if secret else others)[int(rng.integers(len(secrets if secret else others)))]().ljust(12, "0")
+        value = (secrets if secret else others)[int(rng.integers(len(secrets if secret else others)))]()
+        value += "" if len(value) >= 12 else long_word() if value.isalpha() else "0" * (12 - len(value))
         if rng.random() < 0.15:
             value = "/".join(word() for _ in range(int(rng.integers(4, 14)))) + str(rng.choice(["/", "=", "."])) + value
         name = str(rng.choice(names if secret and rng.random() < 0.6 else plain))

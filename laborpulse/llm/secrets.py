@@ -15,7 +15,6 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-_DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "model")
 
 
@@ -31,16 +30,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Strings of 12 or more token characters with a digit, apart from the known spans."""
-    if not _DIGIT.search(text):
-        return []
-    spans = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    """Strings of 12 or more token characters that don't lie wholly inside a known span."""
     out, k, reach = [], 0, 0
-    for a, b in spans:
-        while k < len(known) and known[k][0] < b:
+    for a, b in (m.span() for m in _CANDIDATE.finditer(text)):
+        while k < len(known) and known[k][0] <= a:
             reach = max(reach, known[k][2])
             k += 1
-        if reach <= a:
+        if reach < b:
             out.append((a, b))
     return out
 
@@ -50,9 +46,10 @@ def find_secrets(documents: DataFrame, model: SecretModel | None = None) -> Data
 
     Matches of the fixed patterns (assigned values, access keys, long
     hexadecimal numbers) are always reported, with a null probability.  Every
-    other candidate is scored with its surroundings by ``model``, by default
-    one trained on made-up findings, and reported as kind ``model`` if it
-    reaches the model's threshold.
+    string of 12 or more token characters is scored with its surroundings by
+    ``model``, by default one trained on made-up findings, and reported as kind
+    ``model`` if it reaches the model's threshold.  Such a string may hold a
+    match of a fixed pattern; only strings wholly inside a match are left out.
 
     Places count characters from 0, ends excluded; spans are ordered by start
     and then by kind.  A null or empty text has no spans; repeated rows are
