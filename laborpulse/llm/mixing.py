@@ -62,17 +62,24 @@ def _repeats() -> Column:
     return sum(sent[1:], sent[0])
 
 
+def _finish(k: Column | int) -> Column:
+    """Virtual time at which a document has been sent in round ``k`` of its source, from 0."""
+    return (F.col("_source_size") * k + F.col("_sent")) / F.greatest("_target", F.lit(1.0))
+
+
 def mix_schedule(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
-    """One row per document: ``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``taken``.
+    """One row per document: ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``taken`` and ``finish``.
 
     ``taken`` is the number of words that the mix takes from the document,
-    repeats counted.  Null texts have size 0; a null source is a source of its
+    repeats counted.  ``finish`` is the virtual finish time of its first round,
+    and rows are in the order of it, also those that the mix doesn't reach.  Null texts have size 0; a null source is a source of its
     own; repeated rows queue separately; further columns are ignored.
     """
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("_size"))
     return _queued(sized, weights).select(
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
-        F.col("_target").alias("target"), (F.col("_size") * _repeats()).alias("taken"))
+        F.col("_target").alias("target"), (F.col("_size") * _repeats()).alias("taken"),
+        _finish(0).alias("finish")).repartitionByRange("finish", "doc_id").sortWithinPartitions("finish", "doc_id")
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -88,8 +95,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFra
     keys = [F.xxhash64("doc_id").alias("_key"), F.xxhash64("source", "text").alias("_order")]
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("_size"), *keys)
     taken = _queued(sized.select("doc_id", "source", "_size", "_key", copies), weights)
-    finish = F.transform(F.sequence(F.lit(0), _repeats() - 1), lambda k: (
-        F.col("_source_size") * k + F.col("_sent")) / F.greatest("_target", F.lit(1.0)))
+    finish = F.transform(F.sequence(F.lit(0), _repeats() - 1), _finish)
     times = taken.where(_repeats() > 0).select(
         F.col("_key").alias("_doc"), F.col("_copy").alias("_number"), F.explode(finish).alias("_time"))
     # Texts are dealt out by key once, for the numbering and the join.
