@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from laborpulse.llm.lines import remove_repeated_lines
 from laborpulse.llm.mixing import mix
@@ -30,9 +31,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near-duplicates."""
+    """Keep one document, that with the smallest doc_id, of each group of near-duplicates.
+
+    Rows that repeat a doc_id are deliveries of one document, of which one stays.
+    """
     kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    # Rows without a doc_id all stay; their texts' hashes only spread them over tasks.
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64(*docs.columns))
+    return rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1 OR doc_id IS NULL").drop("_copy")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
