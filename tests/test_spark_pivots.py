@@ -8,6 +8,7 @@ import math
 import pytest
 
 from laborpulse import jobs
+from laborpulse.operators.pivots import unique_names
 from tests.helpers import data_dir, duckdb_frame
 
 # job -> (row keys, pivot column, DuckDB aggregate, whether empty cells are 0)
@@ -54,7 +55,10 @@ def test_data_driven_pivot(spark, name, scale):
     sql = (f"SELECT {key_sql}, coalesce(CAST({column} AS VARCHAR), 'null') AS col, "
            f"CAST({agg} AS DOUBLE) AS v FROM survey_records GROUP BY ALL HAVING {agg} IS NOT NULL")
     exp_df = duckdb_frame(sql, folder)
-    expected = sorted((tuple("null" if v is None else str(v) for v in row[:len(keys)]), row[len(keys)],
+    # Spellings that differ in case only get numbered names, in the order of the values.
+    values = sorted({row[len(keys)] for row in exp_df.itertuples(index=False, name=None)})
+    names = dict(zip(values, unique_names([*keys, *values])[len(keys):]))
+    expected = sorted((tuple("null" if v is None else str(v) for v in row[:len(keys)]), names[row[len(keys)]],
                        row[len(keys) + 1]) for row in exp_df.itertuples(index=False, name=None))
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
