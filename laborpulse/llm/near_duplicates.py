@@ -26,7 +26,7 @@ from laborpulse.llm.components import components
 from laborpulse.llm.pairs import Sets, similar_pairs
 from laborpulse.llm.shingles import shingle_sets
 from laborpulse.llm.tables import Scratch, written
-from laborpulse.llm.words import is_among, mix
+from laborpulse.llm.words import is_among, mix, small_slices
 
 REGISTERS, ROWS = 128, 4
 BASE = 1.02
@@ -169,7 +169,7 @@ def _grouped(documents: DataFrame, percent: int, shingle_words: int, scratch: Sc
     sets = partial(shingle_sets, size=shingle_words)
     id_kind = documents.schema["doc_id"].dataType.simpleString()
     sketches = scratch.written(documents.mapInArrow(
-        lambda batches: (_sketch(b, shingle_words) for b in batches if b.num_rows),
+        lambda batches: (_sketch(part, shingle_words) for part in small_slices(batches)),
         f"doc_id {id_kind}, n_shingles long, key_1 long, key_2 long, "
         "levels binary, bands array<long>"), "sketches")
     some = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
