@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborpulse.llm.components import components
+from laborpulse.llm.membership import that_may_match
 from laborpulse.llm.pairs import Sets, similar_pairs
 from laborpulse.llm.shingles import shingle_sets
 from laborpulse.llm.tables import Scratch, written
@@ -143,7 +144,7 @@ def _compare(rows: pa.Table, sets_of: Sets, percent: int) -> pa.Table:
     return pa.table({"a": rows["node"].take(a), "b": rows["node"].take(b)})
 
 
-def _across(mixed: DataFrame, nodes: DataFrame, documents: DataFrame, sets_of: Sets, percent: int, scratch: Scratch) -> DataFrame:
+def _across(mixed: DataFrame, nodes: DataFrame, texts: DataFrame, sets_of: Sets, percent: int, scratch: Scratch) -> DataFrame:
     """Links between documents of different components that bands hold together.
 
     Documents connected by such bands form a cluster.  It is cut into blocks
@@ -158,9 +159,10 @@ def _across(mixed: DataFrame, nodes: DataFrame, documents: DataFrame, sets_of: S
                .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
     met = blocked.select("cluster", "node", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     met = met.select("cluster", "node", "component", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    groups = mixed.count() // 1024 + 1
+    met = scratch.written(met, "met")
+    groups = met.count() // 1024 + 1
     kind = mixed.schema["node"].dataType.simpleString()
-    return (met.join(nodes.select("node", "levels"), "node").join(documents.withColumnRenamed("doc_id", "node"), "node")
+    return (met.join(nodes.select("node", "levels"), "node").join(texts.withColumnRenamed("doc_id", "node"), "node")
             .withColumn("group", F.pmod(F.xxhash64("cluster", "one", "two"), F.lit(groups)))
             .groupBy("group").applyInArrow(lambda t: _compare(t, sets_of, percent), f"a {kind}, b {kind}"))
 
@@ -178,12 +180,16 @@ def _grouped(documents: DataFrame, percent: int, shingle_words: int, scratch: Sc
     nodes = nodes.withColumnRenamed("doc_id", "node")
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
+    repeated = scratch.written(banded.groupBy("band").count().where("count > 1").select("band"), "repeated")
+    shared = that_may_match(banded, repeated, "band")
     pivots = F.array(F.min("node"), *(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(1, PIVOTS)))
-    chosen = banded.groupBy("band").agg(pivots.alias("pivots"), F.count("*").alias("n")).where("n > 1")
-    members = scratch.written(banded.join(chosen, "band"), "bands")
+    chosen = shared.groupBy("band").agg(pivots.alias("pivots"), F.count("*").alias("n")).where("n > 1")
+    members = scratch.written(shared.join(chosen, "band"), "bands")
+    # Most texts have no candidate; only the others move from here on.
+    texts = scratch.written(that_may_match(documents.withColumnRenamed("doc_id", "node"), members, "node").withColumnRenamed("node", "doc_id"), "texts")
     near = members.select(F.explode("pivots").alias("pivot"), "node").where("pivot <> node").select(
         F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
-    links = scratch.written(similar_pairs(_likely(near, nodes, percent / 100), documents, sets, percent, scratch), "links")
+    links = scratch.written(similar_pairs(_likely(near, nodes, percent / 100), texts, sets, percent, scratch), "links")
     grouped = components(links, scratch)
 
     # Bands that still hold several components: compare across them.
@@ -191,7 +197,7 @@ def _grouped(documents: DataFrame, percent: int, shingle_words: int, scratch: Sc
         "band", F.col("pivots")[0].alias("low"), "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     mixed = scratch.written(labelled.join(mixed.select("band"), "band", "left_semi").select("low", "node", "component").distinct(), "mixed")
-    more = scratch.written(_across(mixed, nodes, documents, sets, percent, scratch), "links")
+    more = scratch.written(_across(mixed, nodes, texts, sets, percent, scratch), "links")
     if not more.isEmpty():
         grouped = components(links.union(more), scratch)
 
