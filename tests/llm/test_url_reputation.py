@@ -61,6 +61,6 @@ def test_reputation_predicts_held_out_outcomes(spark):
 
 def test_bad_hosts_are_blocked(spark):
     pages = [(i, f"http://{h}/{i}") for i, h in enumerate(["bad.com", "new.bad.com", "good.com", "one.com", "new.com"])]
-    outcomes = [(f"http://bad.com/{i}", True) for i in range(40)] + [("http://one.com/", True)] + [(f"http://good{i % 9}.com/{i}", False) for i in range(90)]
+    outcomes = [(f"http://bad.com/{i}", True) for i in range(40)] + [("http://one.com/", True)] + [(f"http://good{i % 9}.com/{i}", i % 4 == 0) for i in range(90)]
     found = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(outcomes, "url string, bad boolean"), [])
     assert {r["page_id"]: r["verdict"] for r in found.collect()} == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow"}
