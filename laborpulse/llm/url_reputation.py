@@ -69,10 +69,6 @@ def _with_domain(hosts: DataFrame) -> DataFrame:
     return hosts.withColumns({"domain": F.when(numeric, plain).otherwise(last(depth + 1)), "suffix": F.when(numeric, "").otherwise(last(depth))})
 
 
-def _ratio(k: str, n: str) -> Column:
-    return (F.col(k) + 0.5) / (F.col(n) + 1)
-
-
 def _alike(child: str, parent: str, weight: Column) -> Column:
     """How alike the outcomes within one child are, beyond those within its parent: at most 1, by analysis of variance.
 
@@ -109,14 +105,22 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     total = table.agg(F.sum("host_n").alias("all_n"), F.sum("host_bad").alias("all_bad")).first()
     whole = table.withColumns({"all_n": F.lit(total["all_n"] or 0), "all_bad": F.lit(total["all_bad"] or 0)})
-    levels = [("all", None), ("suffix", 1 / F.col("suffix_hosts")), ("domain", 1 / F.col("domain_hosts")), ("host", F.lit(1.0))]
-    spreads = whole.agg(*(_alike(level, above, weight).alias(level) for (above, _), (level, weight) in zip(levels, levels[1:]))).first()
-    mean = _ratio("all_bad", "all_n")
-    for level, _ in levels[1:]:
+    weights = {"suffix": 1 / F.col("suffix_hosts"), "domain": 1 / F.col("domain_hosts"), "host": F.lit(1.0)}
+    levels = ["all", *weights]
+    spreads = whole.agg(*(_alike(level, above, weights[level]).alias(level) for above, level in zip(levels, levels[1:]))).first()
+
+    def counted(level: str, below: str | None) -> tuple[Column, Column]:
+        # Outcomes of the next level down count there, and only once.
+        return tuple(F.col(f"{level}_{c}") - (F.col(f"{below}_{c}") if below else 0) for c in ("bad", "n"))
+
+    bad, size = counted("all", "suffix")
+    mean = (bad + 0.5) / (size + 1)
+    for level, below in zip(levels[1:], [*levels[2:], None]):
         alike = min(max(ALIKE if spreads[level] is None else spreads[level], 0.001), 0.999)
         prior = (1 - alike) / alike  # as many outcomes as the level above is worth
-        size = F.col(f"{level}_n") + prior
-        mean = (F.col(f"{level}_bad") + prior * mean) / size
+        bad, size = counted(level, below)
+        size = size + prior
+        mean = (bad + prior * mean) / size
     least = mean - CERTAINTY * F.sqrt(mean * (1 - mean) / (size + 1))
     return whole.select("host", mean.alias("bad_share"), F.greatest(least, F.lit(0.0)).alias("bad_least"))
 
