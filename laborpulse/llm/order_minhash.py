@@ -19,7 +19,8 @@ from laborpulse.llm.words import (inside_text, is_among, mix, small_slices, sort
 ENTRIES = 64
 RUN = 3
 _ODD = mix(np.arange(ENTRIES, dtype=np.uint64), 41) | np.uint64(1)
-_PLACE = np.uint64(2**24 - 1)
+#: The low half of a hash holds the run's place in its text.
+_PLACE = np.uint64(2**32 - 1)
 
 
 def _numbered_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +55,17 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     some = np.flatnonzero(np.diff(offsets))
     if not len(some):
         return out
-    starts, place = offsets[some], np.arange(len(runs), dtype=np.uint64)
-    single = np.diff(offsets)[some] == 1
+    starts, counts = offsets[some], np.diff(offsets)[some]
+    place = (np.arange(len(runs)) - np.repeat(starts, counts)).astype(np.uint64)
+
+    def lowest(hashes: np.ndarray) -> np.ndarray:
+        return starts + (np.minimum.reduceat(hashes, starts) & _PLACE).astype(np.int64)
+
     for i in range(ENTRIES):
-        # The place in the text rides in the low bits of each hash.
         hashes = ((runs * _ODD[i]) & ~_PLACE) | place
-        one = np.minimum.reduceat(hashes, starts) & _PLACE
+        one = lowest(hashes)
         hashes[one] = np.uint64(2**64 - 1)
-        two = np.where(single, one, np.minimum.reduceat(hashes, starts) & _PLACE)
+        two = np.where(counts == 1, one, lowest(hashes))
         pair = mix(runs[np.minimum(one, two)], 45) ^ runs[np.maximum(one, two)]
         out[some, i] = mix(pair, i).astype(np.uint16)
     return out

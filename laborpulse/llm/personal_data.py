@@ -8,6 +8,7 @@ which splitting at the same pattern gives.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,7 @@ RULES = {
     "ssn": Rule(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.3, "ssn|social security"),
 }
 CONTEXT_CHARS, CONTEXT_BONUS = 40, 0.3
+BLOCK, PAGE = 256, 1000
 
 
 def _digits(value: Column) -> Column:
@@ -79,32 +81,69 @@ def _confirmed(kind: str, value: Column) -> Column:
     }.get(kind, lambda: F.lit(True))()
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _placed(text: Column, pattern: str, found: Column) -> Column:
-    """Matches with their places: the text between matches is what splitting at the pattern leaves."""
+    """Matches with their places: the text between matches is what splitting at the pattern leaves.
+
+    Appending to an array copies it, so places are added up for blocks of
+    ``BLOCK`` matches first and then within each block.
+    """
     pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"), found.alias("value"))
     empty = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
 
+    def block(pairs, i):
+        return F.slice(pairs, (i * BLOCK + 1).cast("int"), F.lit(BLOCK))
+
+    def length(pair):
+        return F.length(pair["gap"]) + F.length(pair["value"])
+
+    def starts(pairs):
+        state = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("starts"))
+        return F.aggregate(
+            F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")), state,
+            lambda s, i: F.struct(F.aggregate(block(pairs, i), s["at"], lambda t, p: t + length(p)).alias("at"),
+                                  F.concat(s["starts"], F.array(s["at"])).alias("starts")), lambda s: s["starts"])
+
     def add(state, pair):
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
+    def spans(pairs):
+        return F.flatten(F.transform(starts(pairs), lambda at, i: F.aggregate(
+            block(pairs, i), F.struct(at.alias("at"), empty.alias("spans")), add, lambda s: s["spans"])))
+
+    return _let(pairs, spans)
 
 
 def _scored(text: Column, kind: str, spans: Column) -> Column:
-    """Confirmed spans with their scores; those of the base kinds always reach the least score."""
+    """Confirmed spans with their scores; those of the base kinds always reach the least score.
+
+    The text around a span is read from pages of ``PAGE`` characters, as
+    looking up a place in the whole text takes longer the later it is.
+    """
     rule = RULES[kind]
 
-    def score(span):
-        near = F.lower(F.substring(text, F.greatest(span["start"].cast("int") - CONTEXT_CHARS + 1, F.lit(1)),
-                                   (F.least(span["start"], F.lit(CONTEXT_CHARS)) + F.length(span["value"]) + CONTEXT_CHARS).cast("int")))
+    def around(pages, start, size):
+        page = F.floor(start / PAGE).cast("int")
+        return F.substring(F.concat(F.get(pages, page), F.coalesce(F.get(pages, page + 1), F.lit(""))), (start % PAGE + 1).cast("int"), size.cast("int"))
+
+    def score(pages, span):
+        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
+        after = F.when(span["end"] < PAGE * F.size(pages), F.coalesce(around(pages, span["end"], F.lit(CONTEXT_CHARS)), F.lit(""))).otherwise("")
+        near = F.lower(F.concat(around(pages, first, span["start"] - first), span["value"], after))
         bonus = F.when(near.rlike(rf"(?<![a-z])(?:{rule.context})"), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), F.lit(kind).alias("kind"),
                         span["end"].alias("end"), F.least(F.lit(1.0), F.lit(rule.score) + bonus).alias("score"))
 
-    return F.filter(F.transform(F.filter(spans, lambda s: _confirmed(kind, s["value"])), score), lambda s: s["score"] >= MIN_SCORE)
+    confirmed = F.filter(spans, lambda s: _confirmed(kind, s["value"]))
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    return F.filter(_let(pages, lambda own: F.transform(confirmed, lambda s: score(own, s))), lambda s: s["score"] >= MIN_SCORE)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -116,7 +155,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Places count code points from 0, ends excluded; spans are ordered by start
     and then by kind.  A null or empty text has no spans; repeated rows are
-    searched alike; further columns are ignored.
+    searched alike; further columns are ignored; an empty table gives an
+    empty result.
     """
     text = F.col("text")
     none = F.array().cast("array<string>")

@@ -158,6 +158,14 @@ def made_up_findings(n: int = 8000, seed: int = 5) -> list[tuple[str, int, int,
         form = rng.random()
         return (out.upper() if form < 0.2 else out.capitalize() if form < 0.5 else out) + str(rng.choice(["", "", "."]))
 
+    def capitals() -> str:
+        # A few syllables, repeated as in headings of text that was put together by machine.
+        parts = [word().upper() for _ in range(int(rng.integers(1, 4)))]
+        out = ""
+        while len(out) < int(rng.integers(12, 24)):
+            out += str(rng.choice(parts))
+        return out
+
     def joined(signs: str) -> str:
         return str(rng.choice(list(signs))).join(word() for _ in range(int(rng.integers(3, 7))))
 
@@ -182,7 +190,7 @@ def made_up_findings(n: int = 8000, seed: int = 5) -> list[tuple[str, int, int,
         lambda: "-".join(draw(hexes, k, k) for k in (8, 4, 4, 4, 12)), lambda: f"20{draw(digits, 2, 2)}-{draw('01', 2, 2)}-{draw('012', 2, 2)}T{draw('012', 2, 2)}",
         lambda: f"{word()}-{draw(digits, 1, 2)}.{draw(digits, 1, 2)}.{draw(digits, 1, 2)}", lambda: f"/{word()}/{word()}/{word()}{draw(digits, 1, 4)}.{word()}",
         lambda: word() + word() + word() + draw(digits, 1, 4), lambda: f"{word()}_{word()}_{word()}_{draw(digits, 1, 3)}",
-        long_word, long_word, long_word, lambda: joined("/._-"), camel_case, lambda: str(rng.choice(list("-=._/+"))) * int(rng.integers(12, 80))]
+        long_word, long_word, long_word, capitals, capitals, lambda: joined("/._-"), camel_case, lambda: str(rng.choice(list("-=._/+"))) * int(rng.integers(12, 80))]
     names = ['password = "', "token: ", 'secret="', "api_key=", "Authorization: Bearer ", "export KEY=", 'passwd: "', '"token": "']
     plain = ["", "", "see ", "id=", "order ", "version ", "from ", "call ", "at "]
     out = []

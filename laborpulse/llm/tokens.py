@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -20,6 +21,15 @@ def encoder(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(folder: str, name: str = "byte_bpe_50k") -> Tokenizer:
+    """The same vocabulary in a slower library, which reads runs of any length."""
+    return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """Ids of a text, as ``uint32``; its end-of-text marks are single ids."""
-    return encoder(folder).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        return encoder(folder).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row exceed the pattern's stack
+        return np.array(_patient_encoder(folder).encode(text, add_special_tokens=False).ids, np.uint32)
