@@ -1,27 +1,16 @@
-"""Packing documents into sequences of a fixed number of tokens by best fit.
-
-Pieces of one length are interchangeable, and so are gaps of one size, so the
-state of the packing is how many there are of each: at most one entry for each
-size up to the capacity, however large the corpus.  Packing goes in
-synchronous steps.  In each step one length, from the longest down, is matched
-with the gaps by a sweep upwards from its successor, the smallest gap that it
-fits; the gaps are then updated.  Which piece gets which gap is decided by
-rank: Spark sorts the pieces into ranges by length and numbers them, and every
-piece looks up its place by its number.
-"""
+"""Packing documents into sequences of a fixed number of tokens by best fit."""
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborpulse.llm.running import running_totals
-from laborpulse.llm.tables import written
+from laborpulse.llm.best_fit import place
+from laborpulse.llm.tables import Scratch, written
 from laborpulse.llm.tokens import token_ids
 from laborpulse.llm.words import small_slices
 
@@ -53,50 +42,6 @@ def cut(documents: DataFrame, tokenizer_dir: str, capacity: int) -> DataFrame:
         pieces, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
-    """Place ``counts[length]`` pieces of each length; returns runs of pieces that are placed alike.
-
-    A run is (length, first rank, pieces, first sequence, pieces in each
-    sequence, offset of the first of them).  Runs grow with the capacity, not
-    with the number of pieces.
-    """
-    gaps: dict[int, list[tuple[int, int]]] = {}  # size: runs of (first sequence, sequences)
-    sizes: list[int] = []
-    runs, sequences = [], 0
-
-    def free(size: int, first: int, many: int) -> None:
-        if size and many:
-            if size not in gaps:
-                gaps[size] = []
-                insort(sizes, size)
-            gaps[size].append((first, many))
-
-    for length in sorted(counts, reverse=True):
-        rank, left = 1, counts[length]
-        while left:
-            at = bisect_left(sizes, length)
-            if at < len(sizes):
-                size = sizes[at]
-                first, many = gaps[size].pop()
-                if not gaps[size]:
-                    del gaps[size], sizes[at]
-            else:
-                size, first, many = capacity, sequences, -(-left // (capacity // length))
-                sequences += many
-            each = size // length
-            full = min(many, left // each)
-            if full:
-                runs.append((length, rank, full * each, first, each, capacity - size))
-                free(size - each * length, first, full)
-                rank, left = rank + full * each, left - full * each
-            if full < many and left:  # one more sequence takes the rest
-                runs.append((length, rank, left, first + full, left, capacity - size))
-                free(size - left * length, first + full, 1)
-                full, left = full + 1, 0
-            free(size, first + full, many - full)
-    return runs
-
-
 def pack(documents: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` tokens.
 
@@ -112,13 +57,10 @@ def pack(documents: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> Data
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1 token")
-    pieces = written(cut(documents, tokenizer_dir, capacity), "pieces")
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows
-    places = pieces.sparkSession.createDataFrame(
-        best_fit(counts, capacity), "size long, first long, many long, sequence long, each long, at long")
-    ranked = running_totals(pieces.withColumn("one", F.lit(1)), "length", "one", F.struct("doc_id", "piece"), "rank")
-    number = F.col("rank") - F.col("first")
-    return (ranked.join(F.broadcast(places), (F.col("length") == F.col("size")) & (number >= 0) & (number < F.col("many")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32",
-                    (F.col("sequence") + F.floor(number / F.col("each"))).alias("sequence_id"),
-                    (F.col("at") + number % F.col("each") * F.col("length")).alias("offset")))
+    with Scratch(documents.sparkSession) as scratch:
+        pieces = scratch.written(cut(documents, tokenizer_dir, capacity).withColumn("key", F.monotonically_increasing_id()), "pieces")
+        whole = F.col("length") == capacity
+        places = place(pieces.where(~whole).select("key", F.col("length").alias("size")), capacity, scratch)
+        columns = ("doc_id", "piece", "start", "length", "ids_crc32")
+        full = pieces.where(whole).select(*columns, F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        return written(full.union(pieces.join(places, "key").select(*columns, "sequence_id", "offset")), "packed")
