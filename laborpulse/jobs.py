@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from laborpulse.operators.learning import classify_status, impute_income
 from laborpulse.operators.lookups import attach_names
 from laborpulse.operators.versions import latest_versions
-from laborpulse.plans import (building_blocks, cohorts, curation, decoding, estimates, income, population, publishing, reports,
-                              research, tables, waves)
+from laborpulse.plans import (building_blocks, cohorts, curation, decoding, disclosure, estimates, income, inference, labels, population,
+                              publishing, reports, research, tables, waves)
 from laborpulse.schema import SELECTED_PROVINCE_CODES
 from laborpulse.session import new_work_dir
 from laborpulse.sources import lines, read_cantons, read_months, read_provinces, read_survey, read_survey_lines
 from laborpulse.sources.curated import CuratedTable
+from laborpulse.sources.history import VersionHistory
 from laborpulse.sources.tables import read_table, table_path
 from laborpulse.streaming.deliveries import start_delivery_stream
 
@@ -619,3 +620,44 @@ def release_public_microdata(spark: SparkSession, data_dir: str, k: int = 5) ->
     publishing.withheld_per_year(rounds).write.parquet(f"{work}/withheld_per_year")
     publishing.released_records(records, rounds).write.parquet(f"{work}/public")
     return spark.read.parquet(f"{work}/public")
+
+
+# How income is spread, and how far estimates can be trusted.
+
+def income_inequality_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.income_inequality_by_province(_survey(spark, data_dir))
+
+
+def survey_sampling_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.survey_sampling_errors(_survey(spark, data_dir))
+
+
+def canton_unemployment_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.canton_unemployment_estimates(_survey(spark, data_dir))
+
+
+def seasonally_adjusted_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.seasonally_adjusted_unemployment(_survey(spark, data_dir))
+
+
+# Versions, labels and counts for publication.
+
+def survey_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries into a new history and return every version with the time it was current."""
+    history = VersionHistory(spark, new_work_dir(spark, "version_history"))
+    history.merge(_survey(spark, data_dir))
+    return history.history()
+
+
+def standardize_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the survey with standard labels, and return the label of every spelling."""
+    work = new_work_dir(spark, "standard_labels")
+    survey = _survey(spark, data_dir)
+    labels.category_labels(survey).write.parquet(f"{work}/labels")
+    found = spark.read.parquet(f"{work}/labels")
+    labels.with_standard_labels(survey, found).write.parquet(f"{work}/survey_records.parquet")
+    return found
+
+
+def withhold_small_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disclosure.withhold_small_counts(_survey(spark, data_dir))

@@ -74,7 +74,8 @@ def informal_sector_share_by_province(survey: DataFrame, provinces: DataFrame) -
     without a weight or a known province are left out.
     """
     latest = latest_versions(survey.select("id", "received_at", "anio", "provincia", STATUS, "sectorizacion", WEIGHT))
-    employed = latest.where(~F.trim(STATUS).isin(UNEMPLOYED_STATUSES) & F.col(WEIGHT).isNotNull())
+    unemployed = F.coalesce(F.trim(STATUS).isin(UNEMPLOYED_STATUSES), F.lit(False))
+    employed = latest.where(~unemployed & F.col(WEIGHT).isNotNull())
     cells = employed.groupBy("anio", "provincia").agg(
         F.sum(WEIGHT).alias("employed"),
         F.sum(F.when(F.trim("sectorizacion") == INFORMAL_SECTOR, F.col(WEIGHT)).otherwise(0.0)).alias("_informal"))
@@ -88,7 +89,7 @@ SELECT s.anio, s.provincia, p.nombreprov, sum(s.factor_expansion) AS employed,
   100.0::DOUBLE * coalesce(sum(s.factor_expansion) FILTER (WHERE trim(s.sectorizacion) = {quote(INFORMAL_SECTOR)}), 0)
     / NULLIF(sum(s.factor_expansion), 0) AS informal_pct
 FROM ({LATEST_SQL}) s JOIN provinces p ON s.provincia = p.codigoprov
-WHERE s.factor_expansion IS NOT NULL AND trim(s.condicion_actividad) NOT IN {in_list(UNEMPLOYED_STATUSES)}
+WHERE s.factor_expansion IS NOT NULL AND coalesce(trim(s.condicion_actividad) NOT IN {in_list(UNEMPLOYED_STATUSES)}, true)
 GROUP BY 1, 2, 3
 """
 
@@ -110,7 +111,7 @@ def earnings_equation(records: DataFrame) -> DataFrame:
     """
     income, weight = F.col(INCOME), F.col(WEIGHT)
     kept = records.where((income > 0) & (income != NOT_REPORTED_INCOME) & (weight > 0)).dropna(
-        subset=["edad", "genero", "nivel_de_instruccion", "rama_actividad"])
+        subset=["anio", "edad", "genero", "nivel_de_instruccion", "rama_actividad"])
     woman = (F.lower(F.trim("genero")) == WOMAN.lower()).cast("int").alias("mujer")
     cells = kept.groupBy("edad", woman, *EARNINGS_CATEGORIES).agg(
         F.count("*").alias("records"), F.sum(weight).alias("weight"),
