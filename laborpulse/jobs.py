@@ -434,8 +434,10 @@ def survey_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demographic tables report as (section, row_key, column, value)."""
-    return reports.as_long(reports.demographic_tables(read_survey(spark, data_dir)))
+    """The demographic tables report as (section, row_key, column, value), from one scan of the survey."""
+    path = new_work_dir(spark, "demographic_summary")
+    reports.demographic_summary(read_survey(spark, data_dir)).write.parquet(path)
+    return reports.as_long(reports.demographic_tables(spark.read.parquet(path)))
 
 
 def survey_research_report(spark: SparkSession, data_dir: str) -> DataFrame:

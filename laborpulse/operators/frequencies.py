@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborpulse.operators.summaries import ROWS, is_summary
+
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """The distinct values of ``column``, NULL included."""
@@ -19,9 +21,9 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def frequencies(df: DataFrame, by: str | Sequence[str], name: str = "count") -> DataFrame:
-    """Row count per group; NULL is a group of its own."""
+    """Row count per group; NULL is a group of its own.  ``df`` may be a summary of the rows."""
     keys = [by] if isinstance(by, str) else list(by)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg((F.sum(ROWS) if is_summary(df) else F.count(F.lit(1))).alias(name))
 
 
 def ranking(df: DataFrame, by: str | Sequence[str], name: str = "count",

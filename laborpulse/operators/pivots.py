@@ -19,10 +19,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborpulse.functions.columns import bucket_condition, other_condition, round_half_up
+from laborpulse.operators.summaries import ROWS, is_summary
 
 Bucket = tuple[str, object]
 
 
+def _summed_cell(aggregate: str, measure: str | None, cond: Column) -> Column:
+    """The same cell as ``_cell``, from the rows of a summary."""
+    def total(name: str) -> Column:
+        return F.sum(F.when(cond, F.col(name)))
+
+    if aggregate == "count":
+        return F.nullif(total(ROWS), F.lit(0))
+    if aggregate == "count_zero":
+        return F.coalesce(total(ROWS), F.lit(0))
+    if aggregate in ("min", "max"):
+        return getattr(F, aggregate)(F.when(cond, F.col(f"{aggregate}_{measure}")))
+    if aggregate == "sum":
+        return total(f"sum_{measure}")
+    mean = F.try_divide(total(f"sum_{measure}"), total(f"count_{measure}"))
+    return round_half_up(mean) if aggregate == "round_avg" else mean
+
+
 def _cell(aggregate: str, measure: str | None, cond: Column) -> Column:
     if aggregate == "count":
         # An empty pivot cell is NULL, not 0.
@@ -52,15 +70,17 @@ def pivot_table(df: DataFrame, rows: str | Sequence[str], column: str,
     ``aggregate`` is ``count`` (empty cell NULL), ``count_zero`` (empty cell
     0), ``min``, ``max``, ``avg``, ``round_avg`` or ``sum``.  ``other``
     names a bucket for rows whose ``column`` is NULL or matches no bucket.
+    ``df`` may be a summary of the rows (``operators.summaries``).
     Row keys keep their types; a NULL key is a row of its own.  ``order``
     sorts rows by the keys, NULL first.
     """
     keys = [rows] if isinstance(rows, str) else list(rows)
-    cells = [_cell(aggregate, measure, bucket_condition(column, value)).alias(name)
+    cell = _summed_cell if is_summary(df) else _cell
+    cells = [cell(aggregate, measure, bucket_condition(column, value)).alias(name)
              for name, value in buckets]
     if other is not None:
-        cells.append(_cell(aggregate, measure,
-                           other_condition(column, [v for _, v in buckets])).alias(other))
+        cells.append(cell(aggregate, measure,
+                          other_condition(column, [v for _, v in buckets])).alias(other))
     out = df.groupBy(*keys).agg(*cells)
     if order:
         out = out.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborpulse.operators.summaries import summary
 from laborpulse.plans import cohorts, research, tables
 
 
@@ -35,8 +36,14 @@ def cohort_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
     }
 
 
+def demographic_summary(survey: DataFrame) -> DataFrame:
+    """What all demographic tables need.  Stored once, it spares a scan of the survey for each of them."""
+    fields = ["anio", "provincia", "genero", "etnia", "estado", "nivel_de_instruccion", "condicion_actividad"]
+    return summary(survey, fields, ["edad", "ingreso_laboral"])
+
+
 def demographic_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every demographic crosstab, pivot table and ranking."""
+    """Every demographic crosstab, pivot table and ranking, of the survey or of its ``demographic_summary``."""
     status = ["condicion_actividad"]
     return {
         "status_gender_crosstab": (tables.status_gender_crosstab(survey, ordered=False), ["condicion_actividad_genero"]),
