@@ -428,22 +428,29 @@ def impute_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # End-to-end reports.
 
+def _stored(summary: DataFrame, purpose: str) -> DataFrame:
+    """A summary of the survey, stored once for all tables of a report."""
+    path = new_work_dir(summary.sparkSession, purpose)
+    summary.write.parquet(path)
+    return summary.sparkSession.read.parquet(path)
+
+
 def survey_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employment-cohort report as (section, row_key, column, value)."""
-    return reports.as_long(reports.cohort_tables(read_survey(spark, data_dir)))
+    """The employment-cohort report as (section, row_key, column, value), from one scan of the survey."""
+    return reports.as_long(reports.cohort_tables(
+        _stored(reports.cohort_summary(read_survey(spark, data_dir)), "cohort_summary")))
 
 
 def survey_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographic tables report as (section, row_key, column, value), from one scan of the survey."""
-    path = new_work_dir(spark, "demographic_summary")
-    reports.demographic_summary(read_survey(spark, data_dir)).write.parquet(path)
-    return reports.as_long(reports.demographic_tables(spark.read.parquet(path)))
+    return reports.as_long(reports.demographic_tables(
+        _stored(reports.demographic_summary(read_survey(spark, data_dir)), "demographic_summary")))
 
 
 def survey_research_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The research-question report as (section, row_key, column, value)."""
-    return reports.as_long(reports.research_tables(spark, read_survey(spark, data_dir),
-                                                   read_provinces(spark, data_dir)))
+    """The research-question report as (section, row_key, column, value), from one scan of the survey."""
+    summed = _stored(reports.research_summary(read_survey(spark, data_dir)), "research_summary")
+    return reports.as_long(reports.research_tables(spark, summed, read_provinces(spark, data_dir)))
 
 
 # General operators with the literals of their first use.

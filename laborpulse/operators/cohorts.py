@@ -2,7 +2,8 @@
 
 A cohort is a row predicate.  Several cohorts or conditions are evaluated
 in one conditional aggregate, so a whole family of counts or shares costs a
-single scan instead of one action per number.
+single scan instead of one action per number.  Counts and shares may be taken
+from a summary of the rows (``operators.summaries``).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborpulse.functions.columns import percent
+from laborpulse.operators.summaries import row_count
 
 
 def cohort_sizes(df: DataFrame, column: str, labels: Sequence[str],
@@ -24,7 +26,7 @@ def cohort_sizes(df: DataFrame, column: str, labels: Sequence[str],
     the single result row into one row per label.
     """
     counts = df.agg(*[
-        F.count_if(F.col(column) == F.lit(label)).alias(f"c{i}")
+        row_count(df, F.col(column) == F.lit(label)).alias(f"c{i}")
         for i, label in enumerate(labels)
     ])
     rows = F.array(*[
@@ -54,10 +56,9 @@ def shares(df: DataFrame, within: Column, conditions: dict[str, Column],
     empty denominator gives NULL instead of an error.
     """
     denominator = within if relative_to is None else relative_to
-    den = F.count_if(denominator)
     # Only rows of either cohort matter; the filter reaches the Parquet scan.
     df = df.where(within if relative_to is None else (within | relative_to))
     return df.agg(*[
-        percent(F.count_if(within & cond), den).alias(name)
+        percent(row_count(df, within & cond), row_count(df, denominator)).alias(name)
         for name, cond in conditions.items()
     ])

@@ -13,6 +13,7 @@ from laborpulse.operators.cohorts import cohort_sizes as _cohort_sizes
 from laborpulse.operators.cohorts import shares, summarize
 from laborpulse.functions.columns import percent
 from laborpulse.operators.frequencies import distinct_values, frequencies
+from laborpulse.operators.summaries import mean, row_count
 from laborpulse.plans.sqltext import in_list, quote
 from laborpulse.schema import ADEQUATE, COHORTS, HIDDEN_UNEMPLOYED, INCOME_BANDS, OTHER_NOT_FULL
 
@@ -106,7 +107,7 @@ WHERE condicion_actividad = {quote(OTHER_NOT_FULL)}
 
 def adequate_avg_income(survey: DataFrame) -> DataFrame:
     """Unweighted mean income of the adequately employed (NULL if none)."""
-    return summarize(survey, F.col(STATUS) == ADEQUATE, avg_income=F.avg(INCOME))
+    return summarize(survey, F.col(STATUS) == ADEQUATE, avg_income=mean(survey, INCOME))
 
 
 ADEQUATE_AVG_INCOME_SQL = f"""
@@ -164,8 +165,8 @@ def hidden_missing_share(survey: DataFrame) -> DataFrame:
     adequate = F.col(STATUS) == ADEQUATE
     income = F.col(INCOME)
     return survey.where(hidden | adequate).agg(
-        percent(F.count_if(hidden & (income == F.lit(None))), F.count_if(adequate)).alias("pct_as_written"),
-        percent(F.count_if(hidden & income.isNull()), F.count_if(hidden)).alias("pct_missing"),
+        percent(row_count(survey, hidden & (income == F.lit(None))), row_count(survey, adequate)).alias("pct_as_written"),
+        percent(row_count(survey, hidden & income.isNull()), row_count(survey, hidden)).alias("pct_missing"),
     )
 
 

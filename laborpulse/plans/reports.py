@@ -7,7 +7,8 @@ sampling job each.  ``as_long`` stacks them into one
 DataFrame with columns ``section``, ``row_key``, ``column`` and ``value``
 (text), so a whole report can be written or shown in one go; the named
 tables themselves stay available for callers that want them one by one.
-Each table is its own plan, pruned to the columns it reads.
+Each table is its own plan, on the survey or on a stored summary of it, which
+spares the other tables their scans.
 """
 
 from __future__ import annotations
@@ -15,12 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborpulse.operators.summaries import summary
+from laborpulse.operators.summaries import part, summaries, summary
 from laborpulse.plans import cohorts, research, tables
 
 
+def cohort_summary(survey: DataFrame) -> DataFrame:
+    """What all cohort tables need: the rows by status, education and income."""
+    return summary(survey, [cohorts.STATUS, cohorts.EDUCATION, cohorts.INCOME], [])
+
+
 def cohort_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Statuses, cohort sizes, education rankings, income extremes, means, shares."""
+    """Statuses, cohort sizes, education rankings, income extremes, means, shares, of the survey or of its ``cohort_summary``."""
     return {
         "status_values": (cohorts.status_values(survey), ["condicion_actividad"]),
         "cohort_sizes": (cohorts.cohort_sizes(survey), ["condicion_actividad"]),
@@ -63,27 +69,38 @@ def demographic_tables(survey: DataFrame) -> dict[str, tuple[DataFrame, list[str
     }
 
 
+def research_summary(survey: DataFrame) -> DataFrame:
+    """What all research tables need: the rows by job and education, by industry and income, and by province, age and status."""
+    return summaries(survey, {
+        "forces": [research.OCCUPATION, research.EDUCATION],
+        "industries": [research.INDUSTRY, research.INCOME, "anio", "provincia"],
+        "people": ["provincia", "edad", "condicion_actividad"],
+    })
+
+
 def research_tables(spark: SparkSession, survey: DataFrame,
                     provinces: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Armed forces, agricultural wages, provinces and minors, plus SQL forms."""
-    named = research.with_province_names(survey, provinces)
+    """Armed forces, agricultural wages, provinces and minors, plus SQL forms, of the survey or of its ``research_summary``."""
+    forces, industries = part(survey, "forces"), part(survey, "industries")
+    named_industries = research.with_province_names(industries, provinces)
+    people = research.with_province_names(part(survey, "people"), provinces)
     names = provinces.where(F.col("codigoprov").isin(research.SELECTED_PROVINCE_CODES)).select("nombreprov")
     return {
-        "forces_with_secondary": (research.forces_with_secondary(survey), ["grupo_ocupacion"]),
-        "forces_education_ranking": (research.forces_education_ranking(survey, ordered=False), ["nivel_de_instruccion"]),
-        "forces_education_pivot": (research.forces_education_pivot(survey, ordered=False), ["nivel_de_instruccion"]),
-        "agri_at_least_basic_wage": (research.agri_at_least_basic_wage(survey), ["rama_actividad"]),
-        "agri_below_basic_wage": (research.agri_below_basic_wage(survey), ["rama_actividad"]),
-        "agri_missing_income": (research.agri_missing_income(survey), ["rama_actividad"]),
-        "agri_missing_income_by_year": (research.agri_missing_income_by_year(named, ordered=False), ["anio"]),
-        "top_province_name": (research.top_province_name(named), ["nombreprov"]),
-        "selected_provinces_ranking": (research.selected_provinces_ranking(named, names, ordered=False), ["nombreprov"]),
-        "minors_count": (research.minors_count(named), []),
-        "minors_by_age": (research.minors_by_age(named), ["edad"]),
-        "minors_status_by_age": (research.minors_status_by_age(named), ["condicion_actividad"]),
-        "sql_province_count": (research.sql_province_count(spark, named, provinces), ["Provincia"]),
-        "sql_agri_count": (research.sql_agri_count(spark, named), ["rama_actividad"]),
-        "sql_minors_by_age": (research.sql_minors_by_age(spark, named), ["edad"]),
+        "forces_with_secondary": (research.forces_with_secondary(forces), ["grupo_ocupacion"]),
+        "forces_education_ranking": (research.forces_education_ranking(forces, ordered=False), ["nivel_de_instruccion"]),
+        "forces_education_pivot": (research.forces_education_pivot(forces, ordered=False), ["nivel_de_instruccion"]),
+        "agri_at_least_basic_wage": (research.agri_at_least_basic_wage(industries), ["rama_actividad"]),
+        "agri_below_basic_wage": (research.agri_below_basic_wage(industries), ["rama_actividad"]),
+        "agri_missing_income": (research.agri_missing_income(industries), ["rama_actividad"]),
+        "agri_missing_income_by_year": (research.agri_missing_income_by_year(named_industries, ordered=False), ["anio"]),
+        "top_province_name": (research.top_province_name(people), ["nombreprov"]),
+        "selected_provinces_ranking": (research.selected_provinces_ranking(people, names, ordered=False), ["nombreprov"]),
+        "minors_count": (research.minors_count(people), []),
+        "minors_by_age": (research.minors_by_age(people), ["edad"]),
+        "minors_status_by_age": (research.minors_status_by_age(people), ["condicion_actividad"]),
+        "sql_province_count": (research.sql_province_count(spark, people, provinces), ["Provincia"]),
+        "sql_agri_count": (research.sql_agri_count(spark, named_industries), ["rama_actividad"]),
+        "sql_minors_by_age": (research.sql_minors_by_age(spark, people), ["edad"]),
     }
 
 

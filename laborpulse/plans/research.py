@@ -18,6 +18,7 @@ from laborpulse.functions.columns import percent
 from laborpulse.operators.frequencies import frequencies, ranking
 from laborpulse.operators.lookups import decode, sized_broadcast
 from laborpulse.operators.pivots import pivot_table
+from laborpulse.operators.summaries import row_count, row_count_sql
 from laborpulse.plans.sqltext import in_list, quote, temp_views
 from laborpulse.schema import (
     ADULT_AGE,
@@ -186,7 +187,7 @@ GROUP BY 1 ORDER BY count DESC, nombreprov
 
 def minors_count(named: DataFrame, age: int = ADULT_AGE) -> DataFrame:
     """Rows of people under ``age`` (known provinces); 0 if none."""
-    return named.where(F.col("edad") < age).agg(F.count(F.lit(1)).alias("count"))
+    return named.where(F.col("edad") < age).agg(row_count(named).alias("count"))
 
 
 MINORS_COUNT_SQL = f"""
@@ -249,7 +250,7 @@ def sql_province_count(spark: SparkSession, named: DataFrame, provinces: DataFra
     subquery rather than a round trip through the driver.
     """
     with temp_views(spark, survey_named=named, provinces=provinces) as v:
-        counts = spark.sql(f"SELECT nombreprov AS Provincia, count(*) AS count FROM {v['survey_named']} "
+        counts = spark.sql(f"SELECT nombreprov AS Provincia, {row_count_sql(named)} AS count FROM {v['survey_named']} "
                            "GROUP BY nombreprov")
         if text is None:
             counts = counts.where(F.expr(
@@ -270,7 +271,7 @@ GROUP BY 1 ORDER BY 1 LIMIT 1
 def sql_agri_count(spark: SparkSession, named: DataFrame, label: str = AGRICULTURE) -> DataFrame:
     """Rows per industry label containing ``label``, through Spark SQL."""
     with temp_views(spark, survey_named=named) as v:
-        counts = spark.sql(f"SELECT rama_actividad, count(*) AS count FROM {v['survey_named']} "
+        counts = spark.sql(f"SELECT rama_actividad, {row_count_sql(named)} AS count FROM {v['survey_named']} "
                            "GROUP BY rama_actividad")
         return counts.where(f"rama_actividad LIKE '{_like_pattern(label)}'")
 
@@ -285,7 +286,7 @@ GROUP BY 1
 def sql_minors_by_age(spark: SparkSession, named: DataFrame, age: int = ADULT_AGE) -> DataFrame:
     """Rows per age through Spark SQL, then ages below ``age``; equals minors_by_age."""
     with temp_views(spark, survey_named=named) as v:
-        counts = spark.sql(f"SELECT edad, count(*) AS count FROM {v['survey_named']} GROUP BY edad")
+        counts = spark.sql(f"SELECT edad, {row_count_sql(named)} AS count FROM {v['survey_named']} GROUP BY edad")
         return counts.where(f"`edad` < {int(age)}")
 
 
