@@ -36,11 +36,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Rows that repeat a doc_id are deliveries of one document, of which one stays.
     """
     kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").select(F.struct("*").alias("row"))
+    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
     # Rows without a doc_id all stay; their texts' hashes only spread them over tasks.
-    spread = F.when(F.col("row.doc_id").isNull(), F.xxhash64("row.text"))
-    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("row.doc_id", spread).orderBy(F.xxhash64("row.*"))))
-    return numbered.where("copy = 1 OR row.doc_id IS NULL").select("row.*")
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64(*docs.columns))
+    copy = "_copy"
+    while copy in map(str.lower, docs.columns):
+        copy += "_"
+    return rows.withColumn(copy, F.row_number().over(same)).where(f"{copy} = 1 OR doc_id IS NULL").drop(copy)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
