@@ -107,7 +107,11 @@ def _passages(texts: pa.Array, messages: list[dict], window: int, block: int,
     low = blocks & np.uint64(0xFFFFFFFF)
     starts = starts[is_among(low | (_shelf(blocks, shelves) << np.uint64(32)), anchors)]
     inside = inside_text(bounds, window)
-    near = covered(np.maximum(starts - (window - block), 0), window - block + 1, len(words))[:len(inside)]
+    # Places are counted from window - block before the first word.  Cutting the
+    # reach of a block off there instead would make the passages of a text
+    # depend on its place in the batch, which differs from one pass to the next.
+    reach = window - block
+    near = covered(starts, reach + 1, len(words) + reach)[reach:][:len(inside)]
     near = np.flatnonzero(near & inside)
     # The shelf comes from another fingerprint than the entry, which adds bits to it.
     value = windows(words, window, 2)[near]
