@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborpulse.llm.membership import that_cannot_match, that_may_match
+
 
 def latest_versions(df: DataFrame, key: str = "id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
@@ -26,6 +28,25 @@ def latest_versions(df: DataFrame, key: str = "id", order: str = "received_at")
             .select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns]))
 
 
+def _split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may occur more than once, and rows whose ``key`` surely occurs once.
+
+    Only keys are counted, so the second part is neither shuffled nor held in memory.
+    """
+    repeated = df.groupBy(key).count().where("count > 1")
+    return that_may_match(df, repeated, key), that_cannot_match(df, repeated, key)
+
+
+def latest_whole_rows(df: DataFrame, key: str = "id", order: str = "received_at") -> DataFrame:
+    """The rows of ``latest_versions``, for when all columns of a wide table are kept.
+
+    It reads ``df`` three times, and in return only rows whose key was
+    delivered more than once go through the aggregate.
+    """
+    several, single = _split_repeated(df, key)
+    return latest_versions(several, key, order).union(single)
+
+
 def drop_repeats(df: DataFrame) -> DataFrame:
     """One row per distinct whole row (NULL equal to NULL); revisions stay."""
     return df.distinct()

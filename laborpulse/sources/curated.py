@@ -29,11 +29,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborpulse.operators.versions import latest_versions
+from laborpulse.operators.versions import latest_whole_rows
 
 WAVE = ["anio", "mes"]
-# Rows that one task writes when a wave is rewritten (some 200 MB of Parquet).
-ROWS_PER_WRITER = 4_000_000
+# Rows that one task sorts and writes when waves are rewritten (some 50 MB of
+# Parquet, about 1 GB in memory).
+ROWS_PER_WRITER = 1_000_000
 
 
 class CuratedTable:
@@ -167,11 +168,11 @@ class CuratedTable:
                 staged = staged.withColumn(
                     "_writer", F.pmod(F.xxhash64(spread), F.coalesce(counts[wave_key], F.lit(1))))
                 keys.append("_writer")
-        if "_writer" in keys:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if "_writer" in keys or sum((wave_rows or {}).values()) > partitions * self.rows_per_writer:
             # About one (wave, writer) key per task, with its share of the wave.
-            total = sum(writers.values())
-            staged = staged.repartition(max(total, int(self.spark.conf.get("spark.sql.shuffle.partitions"))),
-                                        *keys).drop("_writer")
+            total = sum(writers.values()) if spread is not None else len(waves)
+            staged = staged.repartition(max(total, partitions), *keys).drop("_writer")
         else:
             staged = staged.repartition(*keys)
         staged.write.partitionBy("token", *WAVE).mode("append").parquet(f"{self.root}/data")
@@ -219,9 +220,9 @@ class CuratedTable:
             # At most the survey calendar (years x months).
             wave_df = F.broadcast(self.spark.createDataFrame(waves, "anio int, mes int"))
             keep = current.join(wave_df, [current[c].eqNullSafe(wave_df[c]) for c in WAVE], "left_semi")
-            merged = latest_versions(keep.unionByName(updates))
+            merged = latest_whole_rows(keep.unionByName(updates))
         else:
-            merged = latest_versions(updates)
+            merged = latest_whole_rows(updates)
         stored = self._wave_rows(current) if current is not None else {}
         self.replace_waves(merged, waves, batch, wave_rows={w: n + stored.get(w, 0) for w, n in rows.items()})
         return waves

@@ -13,3 +13,14 @@ def test_needed_rows_pass(spark, monkeypatch):
     monkeypatch.setattr(membership, "BITS", 64)
     crowded = membership.that_may_match(table, keys, "id")
     assert wanted <= {r["id"] for r in crowded.collect()} and crowded.columns == ["id", "a.b"]
+
+
+def test_the_other_rows_hold_no_needed_row(spark, monkeypatch):
+    table = spark.range(-500, 5000).selectExpr("if(id % 9 = 0, NULL, id) AS id", "id * 7 AS `a.b`")
+    keys = table.where("id % 50 = 0 OR id IS NULL").select("id")
+    for bits in (membership.BITS, 64):
+        monkeypatch.setattr(membership, "BITS", bits)
+        may, cannot = (f(table, keys, "id").collect() for f in (membership.that_may_match, membership.that_cannot_match))
+        assert sorted(r["a.b"] for r in may + cannot) == [7 * i for i in range(-500, 5000)]
+        assert not {r["id"] for r in cannot} & {r["id"] for r in keys.collect()}
+    assert membership.that_cannot_match(table, keys.limit(0), "id").count() == 5500

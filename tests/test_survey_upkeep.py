@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laborpulse import jobs
 from laborpulse.operators.learning import classify_status
+from laborpulse.operators import versions
 from laborpulse.operators.versions import latest_versions
 from laborpulse.sources.curated import CuratedTable
 from laborpulse.streaming.deliveries import DeliverySink, wave_status_counts
@@ -89,3 +90,31 @@ def test_raked_totals_match_the_population(spark):
     own = found.groupBy("anio", F.initcap(F.trim("genero")).alias("g")).agg(F.sum("raked_weight").alias("w")).collect()
     for r in own:
         assert r["w"] == pytest.approx(wanted[r["anio"], r["g"]], rel=0.01)
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark):
+    """Made-up rows: single ones, exact repeats, revisions, and some without an id."""
+    return spark.range(2000).selectExpr(
+        "if(id % 500 = 3, NULL, if(id % 40 = 1, id - 1, id)) AS id", "if(id % 80 = 1, id - 1, id) AS received_at",
+        "if(id % 3 = 0, NULL, 'x') AS `a.b`", "if(id % 2 = 0, 0.0D, double('NaN')) * if(id % 80 = 1, 0, 1) AS weight").union(
+        spark.range(0, 2000, 50).selectExpr("id", "id", "if(id % 3 = 0, NULL, 'x')", "0.0D"))
+
+
+def test_latest_whole_rows(deliveries):
+    found, expected = versions.latest_whole_rows(deliveries.withColumnRenamed("a.b", "a")), latest_versions(deliveries.withColumnRenamed("a.b", "a"))
+    assert found.columns == expected.columns and found.count() == expected.count()
+    assert found.exceptAll(expected).isEmpty()
+
+
+def test_many_waves_are_written_by_several_tasks(spark, survey, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        CuratedTable(spark, str(tmp_path / "t"), rows_per_writer=survey.count() // 4).merge(survey)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tasks = {f.name.split("-")[1] for f in tmp_path.rglob("part-*.parquet")}
+    assert len(tasks) > 4
+    table = CuratedTable(spark, str(tmp_path / "t")).read()
+    assert table.exceptAll(latest_versions(survey)).isEmpty() and table.count() == survey.select("id").distinct().count()
