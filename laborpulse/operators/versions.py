@@ -48,8 +48,12 @@ def latest_whole_rows(df: DataFrame, key: str = "id", order: str = "received_at"
 
 
 def drop_repeats(df: DataFrame) -> DataFrame:
-    """One row per distinct whole row (NULL equal to NULL); revisions stay."""
-    return df.distinct()
+    """One row per distinct whole row (NULL equal to NULL); revisions stay.
+
+    Rows are compared whole only if their fingerprint occurs more than once.
+    """
+    several, single = _split_repeated(df.withColumn("_row", F.xxhash64(*(f"`{c}`" for c in df.columns))), "_row")
+    return several.drop("_row").distinct().union(single.drop("_row"))
 
 
 def revisions(df: DataFrame, key: str = "id", order: str = "received_at",

@@ -107,6 +107,13 @@ def test_latest_whole_rows(deliveries):
     assert found.exceptAll(expected).isEmpty()
 
 
+def test_repeats_are_dropped_and_single_rows_are_not_aggregated(deliveries):
+    found, expected = versions.drop_repeats(deliveries), deliveries.distinct()
+    assert found.columns == expected.columns and found.count() == expected.count() < deliveries.count()
+    assert found.exceptAll(expected).isEmpty()
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_many_waves_are_written_by_several_tasks(spark, survey, tmp_path):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "1")
