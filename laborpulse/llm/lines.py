@@ -95,12 +95,14 @@ def _describe(part: pa.RecordBatch, levels: np.ndarray, percent: int, min_words:
     text = np.searchsorted(offsets, starts[lines], side="right") - 1
     number = lines - np.searchsorted(starts, offsets[text])
     long_enough = np.flatnonzero(size >= min_words)
-    depth = _prefix(size, percent)
-    prefix = [token[first[i]:first[i] + depth[i]].view(np.int64) for i in long_enough.tolist()]
+    depth = _prefix(size, percent)[long_enough]
+    ends = np.cumsum(depth)
+    at = np.repeat(first[long_enough] - (ends - depth), depth) + np.arange(int(depth.sum()))
+    prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(token[at].view(np.int64)))
     return pa.RecordBatch.from_pydict({
         "key_1": set_keys[0][long_enough], "key_2": set_keys[1][long_enough],
         "doc_id": part["doc_id"].cast(pa.int64()).take(pa.array(text[long_enough])), "line": pa.array(number[long_enough], pa.int32()),
-        "size": pa.array(size[long_enough], pa.int32()), "even": even[long_enough], "odd": odd[long_enough], "prefix": pa.array(prefix, pa.list_(pa.int64()))})
+        "size": pa.array(size[long_enough], pa.int32()), "even": even[long_enough], "odd": odd[long_enough], "prefix": prefix})
 
 
 def _post(batches, shelves: int):
