@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from laborpulse import jobs
@@ -104,3 +105,23 @@ def test_history_in_any_order_of_merges(spark, tmp_path):
     current = b.where((F.col("received_at") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant))).drop("valid_to")
     assert then.count() > 100 and then.exceptAll(current).isEmpty() and current.exceptAll(then).isEmpty()
     assert pieces.as_of(time).exceptAll(then).isEmpty() and pieces.as_of(time).count() == then.count()
+
+
+def test_history_shuffles_only_records_that_came_several_times(spark, tmp_path):
+    # Made-up deliveries: single rows, copies, rows that differ under one id and time, later versions, and rows without an id.
+    rows = spark.range(600).selectExpr(
+        "if(id % 100 = 7, NULL, if(id % 20 = 1, id - 1, id)) AS id", "timestamp_seconds(if(id % 40 = 1, id - 1, id)) AS received_at",
+        "if(id % 3 = 0, NULL, concat('label ', id % 5)) AS label")
+    rows = rows.union(rows.where("id % 50 = 0"))
+    once = rows.groupBy("id", "received_at").agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    expected = once.withColumn("valid_to", F.lead("received_at").over(Window.partitionBy("id").orderBy("received_at")))
+    history = VersionHistory(spark, str(tmp_path / "history"))
+    for part in (rows.limit(0), rows.where("id < 300 OR id IS NULL"), rows.where("id >= 200")):
+        history.merge(part)
+    found = history.history()
+    assert found.columns == expected.columns and found.count() == expected.count() < rows.count()
+    assert found.exceptAll(expected).isEmpty() and found.where("valid_to IS NOT NULL").count() > 10
+    several, single = (found._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
+    assert "Window" in several and "Window" not in single
+    several, single = (history.new_versions(rows)._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
+    assert "max(struct" in several and "max(struct" not in single
