Key map: read one number per row instead of 4 KB

Symptom: survey_version_history spent much of its time on telling rows whose key may recur from the others.
Evidence: testing 2,000,000 rows for both parts took 7.6 s on two cores; each test reads a binary value of 4 KB, which Spark copies for every row, and turns one of its bytes into text and back.
Fix: turn the map into 64-bit numbers once before it is sent out; a test then reads one bit of one number. The same rows pass as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 770 s, shuffle 6.15 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.02 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 839 -> 202 MB; at 6 GB of input CPU 3980 -> 2937 s, shuffle 36.94 -> 5.34 GB, spill 13.00 -> 1.02 GB, read 7.95 -> 18.15 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 1242 -> 1011 MB; with hot keys, at 1 GB of input CPU 826 -> 826 s, shuffle 6.14 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.02 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 839 -> 202 MB.

@@ -14,10 +14,15 @@ def _with_match(table: DataFrame, keys: DataFrame, column: str, join: str) -> tu
     slot = F.pmod(F.xxhash64(column), F.lit(BITS)) + 1
     bits = keys.select(slot.alias("_slot")).groupBy(F.bitmap_bucket_number("_slot").alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits"))
-    place = F.bitmap_bit_position("_slot")
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    # As 64-bit numbers, of which a test reads one; reading a binary value would copy the whole of it for each row.
+    words = F.transform(F.sequence(F.lit(1), F.lit(4096), F.lit(8)),
+                        lambda first: F.conv(F.hex(F.substring("_bits", first, F.lit(8))), 16, -10).cast("long"))
     marked = table.withColumn("_slot", slot).withColumn("_bucket", F.bitmap_bucket_number("_slot"))
-    return marked.join(F.broadcast(bits), "_bucket", join), F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
+    place = F.bitmap_bit_position("_slot").cast("int")
+    # The map's bytes each begin with their lowest bit, but the first byte is the highest of a number.
+    bit = (place % 64).bitwiseXOR(F.lit(56))
+    return (marked.join(F.broadcast(bits.select("_bucket", words.alias("_words"))), "_bucket", join),
+            F.getbit(F.get("_words", F.shiftright(place, 6)), bit) == 1)
 
 
 def that_may_match(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
