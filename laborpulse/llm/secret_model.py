@@ -20,13 +20,16 @@ import numpy as np
 BEFORE, INSIDE, AFTER = 24, 40, 6
 STEP = INSIDE // 2
 WIDTH, FILTERS = 5, 24
+# Windows scored together; the filters' values at all their places, some 400 KB, stay in a processor's cache.
+TOGETHER = 32
 CLASSES = "abcdefghijklmnopqrstuvwxyz0123456789 =:_-./+\"'@"
-_CODE = np.full(128, len(CLASSES), np.uint8)
+_CODE = np.full(129, len(CLASSES), np.uint8)  # the last for all characters from 128 on
 for _i, _c in enumerate(CLASSES):
     _CODE[ord(_c)] = _i
 for _i, _c in enumerate(string.ascii_uppercase):
     _CODE[ord(_c)] = len(CLASSES) + 1 + _i
 _PAD = len(CLASSES) + 27
+_CODE[0] = _PAD
 _KINDS = _PAD + 1
 
 
@@ -36,12 +39,12 @@ def windows(start: int, end: int) -> list[tuple[int, int]]:
     return [(a, min(a + INSIDE, end)) for a in [*range(start, last, STEP), last]]
 
 
-def encode(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes of a window and its surroundings, with fixed places for each."""
-    parts = (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"), text[start:end][:INSIDE].ljust(INSIDE, "\0"),
-             text[end:end + AFTER].ljust(AFTER, "\0"))
+def encode(places: list[tuple[str, int, int]]) -> np.ndarray:
+    """Character classes of windows (text, start, end) and their surroundings, a row each, with fixed places for each part."""
+    parts = [text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:end][:INSIDE].ljust(INSIDE, "\0")
+             + text[end:end + AFTER].ljust(AFTER, "\0") for text, start, end in places]
     points = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
-    return np.where(points == 0, _PAD, np.where(points < 128, _CODE[np.minimum(points, 127)], len(CLASSES))).astype(np.uint8)
+    return _CODE[np.minimum(points, 128)].reshape(len(places), BEFORE + INSIDE + AFTER)
 
 
 @dataclass(frozen=True)
@@ -56,17 +59,28 @@ class SecretModel:
     shift: float = 0.0
     threshold: float = 0.5
 
-    def _maxima(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _values(self, codes: np.ndarray) -> np.ndarray:
+        """Each filter's value at each place of each window."""
         steps = codes.shape[1] - WIDTH + 1
-        out = np.zeros((len(codes), steps, FILTERS)) + self.offset
-        for k in range(WIDTH):
-            out += self.filters[k][codes[:, k:k + steps]]
-        out = np.maximum(out, 0)
+        out = self.filters[0].take(codes[:, :steps], axis=0)
+        out += self.offset
+        for k in range(1, WIDTH):
+            out += self.filters[k].take(codes[:, k:k + steps], axis=0)
+        return out
+
+    def _maxima(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's maxima and, for training, their places."""
+        out = np.maximum(self._values(codes), 0)
         at = np.concatenate([out[:, :BEFORE].argmax(axis=1), BEFORE + out[:, BEFORE:].argmax(axis=1)], axis=1)
         return np.take_along_axis(np.concatenate([out, out], axis=2), at[:, None, :], axis=1)[:, 0], at
 
     def score(self, codes: np.ndarray) -> np.ndarray:
-        return self._maxima(codes)[0] @ self.weights + self.bias
+        top = np.empty((len(codes), 2 * FILTERS))
+        for i in range(0, len(codes), TOGETHER):
+            out = self._values(codes[i:i + TOGETHER])
+            top[i:i + TOGETHER, :FILTERS] = out[:, :BEFORE].max(axis=1)
+            top[i:i + TOGETHER, FILTERS:] = out[:, BEFORE:].max(axis=1)
+        return np.maximum(top, 0) @ self.weights + self.bias
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
         """Calibrated probability that each candidate is a secret."""
@@ -77,7 +91,7 @@ class SecretModel:
         out = np.zeros(len(candidates))
         places = ((i, t, a, b) for i, (t, start, end) in enumerate(candidates) for a, b in windows(start, end))
         while some := list(islice(places, 4096)):
-            chance = self.probability(np.array([encode(t, a, b) for _, t, a, b in some]))
+            chance = self.probability(encode([place for _, *place in some]))
             np.maximum.at(out, [i for i, *_ in some], chance)
         return out
 
@@ -121,7 +135,7 @@ def train(findings: list[tuple[str, int, int, bool]], recall: float = 0.97, roun
     by logistic regression, and the threshold is the highest probability at
     which at least ``recall`` of the secrets are found.
     """
-    codes = [np.array([encode(t, *w) for w in windows(a, b)]) for t, a, b, _ in findings]
+    codes = [encode([(t, *w) for w in windows(a, b)]) for t, a, b, _ in findings]
     labels = np.array([float(x) for *_, x in findings])
     held = np.arange(len(labels)) % 3 == 0
     model = _fit([c for c, h in zip(codes, held) if not h], labels[~held], rounds, seed)

@@ -18,21 +18,29 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 KINDS = ("assign", "access", "hex", "model")
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, number of the kind, end) of each match of the fixed patterns."""
+def token_strings(text: str) -> list[tuple[int, int]]:
+    """Places of the strings of 12 or more token characters."""
+    return [m.span() for m in _CANDIDATE.finditer(text)]
+
+
+def pattern_spans(text: str, strings: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """(start, number of the kind, end) of each match of the fixed patterns.
+
+    ``strings`` are the text's token strings; a long hexadecimal number lies wholly inside one.
+    """
     found = []
     small = text.lower()
     if any(name in small for name in _NAMES):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
-    return sorted(found + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)])
+    return sorted(found + [(m.start(), 2, m.end()) for a, b in strings for m in _HEX.finditer(text, a, b)])
 
 
-def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Strings of 12 or more token characters that don't lie wholly inside a known span."""
+def _candidates(strings: list[tuple[int, int]], known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The token strings that don't lie wholly inside a known span."""
     out, k, reach = [], 0, 0
-    for a, b in (m.span() for m in _CANDIDATE.finditer(text)):
+    for a, b in strings:
         while k < len(known) and known[k][0] <= a:
             reach = max(reach, known[k][2])
             k += 1
@@ -60,8 +68,9 @@ def find_secrets(documents: DataFrame, model: SecretModel | None = None) -> Data
     def scan(batches):
         for part in small_slices(batches):
             texts = [t or "" for t in part["text"].to_pylist()]
-            known = [pattern_spans(t) for t in texts]
-            places = [(i, a, b) for i, t in enumerate(texts) for a, b in _candidates(t, known[i])]
+            strings = [token_strings(t) for t in texts]
+            known = [pattern_spans(t, own) for t, own in zip(texts, strings)]
+            places = [(i, a, b) for i, own in enumerate(strings) for a, b in _candidates(own, known[i])]
             found = [[(a, k, b, None) for a, k, b in own] for own in known]
             for (i, a, b), p in zip(places, model.judge([(texts[i], a, b) for i, a, b in places]).tolist()):
                 if p >= model.threshold:
